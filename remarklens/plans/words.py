@@ -121,7 +121,7 @@ def emotion_words_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 EMOTION_WORDS_REPORT_SQL = with_ctes(
     BASE + _CONTENT_COUNTS,
-    query="SELECT e.sentiment, c.word, c.n FROM content_counts c JOIN emotion_lexicon e ON e.word = c.word "
+    query="SELECT e.sentiment, c.word, c.n FROM content_counts c JOIN (SELECT DISTINCT word, sentiment FROM emotion_lexicon) e ON e.word = c.word "
     "WHERE e.sentiment IN ('trust', 'anger', 'joy', 'disgust')",
 )
 
@@ -136,7 +136,7 @@ def emotion_words_for_author(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 EMOTION_WORDS_FOR_AUTHOR_SQL = with_ctes(
     BASE,
-    query="""SELECT t.word, count(*) AS n FROM tokens t JOIN emotion_lexicon e ON e.word = t.word
+    query="""SELECT t.word, count(*) AS n FROM tokens t JOIN (SELECT DISTINCT word, sentiment FROM emotion_lexicon) e ON e.word = t.word
 WHERE e.sentiment = 'anger' AND t.author = (SELECT author FROM top_author)
   AND t.word NOT IN (SELECT word FROM stop)
 GROUP BY t.word""",
