@@ -14,6 +14,9 @@ from remarklens.sources.tables import CRM_COLUMNS
 
 # Columns of a prepared remark, in order. ``logged_at`` rides along so that
 # token rows can be placed in source order.
+# A remark keeps a character when it matches this class.
+KEPT_CHARACTER = "[A-Za-z ]"
+
 PREPARED_COLUMNS = ("activity_id", "logged_at", "author", "purpose", "outcome", "text", "len")
 
 
@@ -35,6 +38,11 @@ def clean_text(df: DataFrame, col: str = "text", replacement: str = "") -> DataF
 
     Text of spaces only stays: it counts as a remark but yields no tokens.
     """
+    if replacement == "":
+        # The cleaned text is empty exactly when no kept character occurs, which
+        # a single regex search decides without building the cleaned string.
+        kept = df.where(F.col(col).rlike(KEPT_CHARACTER))
+        return kept.withColumn(col, clean_remark(col, replacement))
     return df.withColumn(col, clean_remark(col, replacement)).where(F.col(col) != "")
 
 

@@ -15,6 +15,19 @@ from remarklens.functions.text import ngram_array, ngram_words, token_array
 from remarklens.sources.lexicons import bounded_broadcast, stop_set
 
 
+def _explode_positions(df: DataFrame, keep, array_col: str, out_col: str) -> DataFrame:
+    """``(*keep, pos0, out_col)``: one row per array element, none for empty arrays.
+
+    The outer generator is used on purpose: for a plain ``posexplode`` the
+    optimizer infers a ``size(array) > 0`` filter and pushes it, with the whole
+    tokenising expression, below any repartition that spreads the remarks
+    over the cluster, so the text work would run in the scan tasks. Empty
+    arrays are dropped after the generator instead.
+    """
+    exploded = df.select(*keep, F.posexplode_outer(array_col).alias("pos0", out_col))
+    return exploded.where(F.col("pos0").isNotNull())
+
+
 def with_tokens(remarks: DataFrame, text_col: str = "text", out_col: str = "tokens") -> DataFrame:
     """Add the remark's tokens as an array column."""
     return remarks.withColumn(out_col, token_array(text_col))
@@ -23,7 +36,7 @@ def with_tokens(remarks: DataFrame, text_col: str = "text", out_col: str = "toke
 def tokenize(remarks: DataFrame, keep=("activity_id", "logged_at", "author")) -> DataFrame:
     """One row per token, ``(*keep, position, word)``, position counting from 1."""
     arr = remarks.select(*keep, token_array("text").alias("tokens"))
-    return arr.select(*keep, F.posexplode("tokens").alias("pos0", "word")).select(
+    return _explode_positions(arr, keep, "tokens", "word").select(
         *keep, (F.col("pos0") + 1).alias("position"), "word"
     )
 
@@ -34,22 +47,24 @@ def ngrams(remarks: DataFrame, n: int, keep=("activity_id", "logged_at")) -> Dat
     Output ``(*keep, start, word1..wordN)``; a remark of ``L`` tokens gives
     ``max(L - n + 1, 0)`` rows and no word is ever NULL.
     """
-    arr = remarks.select(*keep, ngram_array(token_array("text"), n).alias("grams"))
-    exploded = arr.select(*keep, F.posexplode("grams").alias("pos0", "g"))
+    arr = remarks.select(*keep, token_array("text").alias("tokens"))
+    grams = arr.select(*keep, ngram_array("tokens", n).alias("grams"))
+    exploded = _explode_positions(grams, keep, "grams", "g")
     return exploded.select(*keep, (F.col("pos0") + 1).alias("start"), *ngram_words("g", n))
 
 
 def context_windows(remarks: DataFrame, size: int = 8, keep=("activity_id", "logged_at")) -> DataFrame:
     """Every sliding window of ``size`` adjacent tokens, as ``(*keep, start, words)``."""
-    arr = remarks.select(*keep, ngram_array(token_array("text"), size).alias("grams"))
-    exploded = arr.select(*keep, F.posexplode("grams").alias("pos0", "g"))
+    arr = remarks.select(*keep, token_array("text").alias("tokens"))
+    grams = arr.select(*keep, ngram_array("tokens", size).alias("grams"))
+    exploded = _explode_positions(grams, keep, "grams", "g")
     words = F.array(*[F.col("g").getField(str(i)) for i in range(size)])
     return exploded.select(*keep, (F.col("pos0") + 1).alias("start"), words.alias("words"))
 
 
 def window_tokens(windows: DataFrame, keep=("activity_id", "logged_at", "start")) -> DataFrame:
     """One row per word of each window, repeats kept."""
-    return windows.select(*keep, F.explode("words").alias("word"))
+    return windows.select(*keep, F.explode_outer("words").alias("word")).where(F.col("word").isNotNull())
 
 
 def remove_stop_words(tokens: DataFrame, stop_lexicon: DataFrame, word_col: str = "word") -> DataFrame:

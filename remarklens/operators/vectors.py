@@ -11,10 +11,11 @@ lost instead of recomputing the co-occurrence counts.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.mllib.linalg import Vectors
-from pyspark.mllib.linalg.distributed import IndexedRow, IndexedRowMatrix
+from pyspark.mllib.linalg import Vectors, VectorUDT
+from pyspark.mllib.linalg.distributed import IndexedRowMatrix
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from remarklens.session import checkpoint_root
 
@@ -47,13 +48,23 @@ class WordMatrix:
         self.rows = entries.groupBy("i").agg(F.array_sort(F.collect_list(F.struct("j", "v"))).alias("cells"))
         self.spark: SparkSession = spark
 
-    def indexed_rows(self):
+    def indexed_rows(self) -> DataFrame:
+        """``(index, vector)`` rows, persisted so that every solver iteration reads them from memory.
+
+        MLlib builds its row matrix from this DataFrame on the JVM side, so
+        the iterations never call back into Python.
+        """
         n = self.size
 
         def to_row(r):
-            return IndexedRow(r["i"], Vectors.sparse(n, [c["j"] for c in r["cells"]], [c["v"] for c in r["cells"]]))
+            return (r["i"], Vectors.sparse(n, [c["j"] for c in r["cells"]], [c["v"] for c in r["cells"]]))
 
-        return self.rows.rdd.map(to_row).persist(StorageLevel.MEMORY_AND_DISK)
+        schema = T.StructType(
+            [T.StructField("index", T.LongType(), False), T.StructField("vector", VectorUDT(), False)]
+        )
+        rows = self.spark.createDataFrame(self.rows.rdd.map(to_row), schema).persist(StorageLevel.MEMORY_AND_DISK)
+        rows.count()
+        return rows
 
     def svd(self, k: int, compute_u: bool):
         rank = min(k, self.size)
@@ -63,26 +74,33 @@ class WordMatrix:
         return matrix.computeSVD(rank, computeU=compute_u), rank
 
 
+def _singular_value_rows(spark: SparkSession, result) -> DataFrame:
+    values = [] if result is None else [float(x) for x in result.s.toArray()]
+    rows = [(i + 1, v) for i, v in enumerate(values) if v > 0]
+    return spark.createDataFrame(rows, "component int, singular_value double")
+
+
 def singular_values(cells: DataFrame, k: int = DEFAULT_RANK, **cols) -> DataFrame:
     """``(component, singular_value)``: the ``k`` largest singular values, descending."""
     wm = WordMatrix(cells, **cols)
     result, _ = wm.svd(k, compute_u=False)
-    values = [] if result is None else [float(x) for x in result.s.toArray()]
-    rows = [(i + 1, v) for i, v in enumerate(values) if v > 0]
-    return wm.spark.createDataFrame(rows, "component int, singular_value double")
+    return _singular_value_rows(wm.spark, result)
 
 
-def word_vectors(cells: DataFrame, k: int = DEFAULT_RANK, **cols) -> DataFrame:
-    """``(word, vector)``: each matrix row's entries of the left singular vectors.
+def decompose(cells: DataFrame, k: int = DEFAULT_RANK, **cols) -> tuple[DataFrame, DataFrame]:
+    """Singular values and word vectors from one truncated SVD.
 
-    ``vector[j]`` belongs to component ``j + 1``. Each component's sign is
-    fixed so that its entry of largest absolute value is positive, ties going
-    to the first word in byte order.
+    Returns ``(values, vectors)``: ``values`` is ``(component, singular_value)``
+    in descending order; ``vectors`` is ``(word, vector)`` where ``vector[j]``
+    is the word's entry of the left singular vector of component ``j + 1``.
+    Each component's sign is fixed so that its entry of largest absolute
+    value is positive, ties going to the first word in byte order.
     """
     wm = WordMatrix(cells, **cols)
-    result, rank = wm.svd(k, compute_u=True)
+    result, _ = wm.svd(k, compute_u=True)
+    values = _singular_value_rows(wm.spark, result)
     if result is None:
-        return wm.spark.createDataFrame([], "word string, vector array<double>")
+        return values, wm.spark.createDataFrame([], "word string, vector array<double>")
     n_comp = len(result.s.toArray())
     u = wm.spark.createDataFrame(
         result.U.rows.map(lambda r: (int(r.index), [float(x) for x in r.vector.toArray()])),
@@ -96,4 +114,9 @@ def word_vectors(cells: DataFrame, k: int = DEFAULT_RANK, **cols) -> DataFrame:
         signs[row["j"]] = -1.0 if row["x"] < 0 else 1.0
     sign_array = F.array(*[F.lit(s) for s in signs])
     fixed = F.zip_with("u", sign_array, lambda a, b: a * b)
-    return u.select("word", fixed.alias("vector"))
+    return values, u.select("word", fixed.alias("vector"))
+
+
+def word_vectors(cells: DataFrame, k: int = DEFAULT_RANK, **cols) -> DataFrame:
+    """``(word, vector)``: each matrix row's entries of the left singular vectors."""
+    return decompose(cells, k, **cols)[1]

@@ -109,5 +109,6 @@ def word_vectors(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     """
     out = common.output_dir(spark, out_dir, "word-vectors")
     pmi = common.store(_pmi(spark, tables_dir), out, "pmi")
-    common.store(V.singular_values(pmi, SVD_RANK), out, "singular_values")
-    return common.store(V.word_vectors(pmi, SVD_RANK), out, "word_vectors")
+    values, vectors = V.decompose(pmi, SVD_RANK)
+    common.store(values, out, "singular_values")
+    return common.store(vectors, out, "word_vectors")
