@@ -75,6 +75,31 @@ def prepare_remarks(activities: DataFrame, replacement: str = "") -> DataFrame:
     return text_length(clean_text(standardize(complete), "text", replacement)).select(*PREPARED_COLUMNS)
 
 
+# A sales stage written at the start of a remark, such as 'Stage: Demo - ' or
+# 'STAGE: DEMO - ': the word after 'stage:' is the stage, any case.
+STAGE_PREFIX = r"(?i)^\s*stage\s*:\s*([a-z]+)[^a-z-]*-\s*"
+
+
+def stage_remarks(activities: DataFrame) -> DataFrame:
+    """Prepared remarks that name a sales stage, with ``stage`` and the prefix removed.
+
+    The stage is title-cased ('Demo'), so spellings that differ only by case
+    fall together. The remark text no longer holds the prefix, so the stage
+    name does not turn into a phrase of its own.
+    """
+    complete = drop_incomplete(activities)
+    staged = complete.select(
+        "activity_id",
+        "logged_at",
+        F.col("User").alias("author"),
+        F.col("ActivityPurpose").alias("purpose"),
+        F.col("ActivityOutcome").alias("outcome"),
+        F.initcap(F.regexp_extract("ActivityDescription", STAGE_PREFIX, 1)).alias("stage"),
+        F.regexp_replace("ActivityDescription", STAGE_PREFIX, "").alias("text"),
+    ).where(F.col("stage") != "")
+    return text_length(clean_text(staged, "text"))
+
+
 def filter_author(df: DataFrame, name: str | Column) -> DataFrame:
     """Rows whose author equals ``name`` exactly (case and spaces matter).
 

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from remarklens.operators import graph as G
 from remarklens.operators import phrases as Ph
 from remarklens.operators.sketches import approx_top_phrases
+from remarklens.operators.prepare import STAGE_PREFIX, stage_remarks
 from remarklens.plans import common
-from remarklens.plans.sql import BASE, BIGRAMS, with_ctes
+from remarklens.plans.sql import BASE, BIGRAMS, COMPLETE, with_ctes
+from remarklens.sources.tables import read_activities
 
 # Seed names whose neighbourhood in the word graph is reported.
 NEIGHBORHOOD_SEEDS = ("Payment Amount",)
@@ -127,6 +129,40 @@ PHRASES_BY_PURPOSE_SQL = _phrases_by_sql("purpose")
 PHRASES_BY_OUTCOME_SQL = _phrases_by_sql("outcome")
 
 
+def phrases_by_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage-wise phrases: per sales stage named at the start of a remark, its 30 most frequent phrases."""
+    staged = stage_remarks(read_activities(spark, tables_dir))
+    return Ph.phrases_by_group(staged, common.lexicon(spark, tables_dir, "stop"), "stage", 30)
+
+
+PHRASES_BY_STAGE_SQL = f"""
+WITH staged AS (
+  SELECT upper(left(st, 1)) || lower(substr(st, 2)) AS stage,
+         regexp_replace(regexp_replace(ActivityDescription, '{STAGE_PREFIX}', ''), '[^A-Za-z ]', '', 'g') AS text
+  FROM (SELECT *, regexp_extract(ActivityDescription, '{STAGE_PREFIX}', 1) AS st FROM activities WHERE {COMPLETE})
+  WHERE st <> ''
+),
+arr AS (
+  SELECT stage, regexp_extract_all(lower(text), '[a-z]+') AS t FROM staged WHERE text <> ''
+),
+pairs AS (
+  SELECT stage, t[s] AS word1, t[s + 1] AS word2
+  FROM (SELECT stage, t, unnest(range(1, array_length(t))) AS s FROM arr)
+),
+stop AS (
+  SELECT DISTINCT word FROM stop_lexicon WHERE word IS NOT NULL
+),
+counts AS (
+  SELECT stage, word1 || ' ' || word2 AS phrase, count(*) AS n FROM pairs
+  WHERE word1 NOT IN (SELECT word FROM stop) AND word2 NOT IN (SELECT word FROM stop)
+  GROUP BY stage, phrase
+)
+SELECT stage, phrase, n, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT stage, phrase, n, row_number() OVER (PARTITION BY stage ORDER BY n DESC, phrase) AS rank FROM counts)
+WHERE rank <= 30
+"""
+
+
 def approx_top_bigrams(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate 30 most frequent two-word phrases, count error at most 0.001 of all pairs."""
     prepared, stop = _inputs(spark, tables_dir)

@@ -18,7 +18,8 @@ _CRM = (
     "ActivityDirectionName",
 )
 
-_COMPLETE = " AND ".join(f"{c} IS NOT NULL AND {c} NOT IN ('', 'NA')" for c in _CRM)
+# Every CRM cell present: not NULL, not empty, not the text NA.
+COMPLETE = " AND ".join(f"{c} IS NOT NULL AND {c} NOT IN ('', 'NA')" for c in _CRM)
 
 # Prepared remarks, their token arrays, the tokens, and the stop set.
 BASE = f"""
@@ -27,7 +28,7 @@ prepared AS (
          ActivityOutcome AS outcome,
          regexp_replace(ActivityDescription, '[^A-Za-z ]', '', 'g') AS text
   FROM activities
-  WHERE {_COMPLETE}
+  WHERE {COMPLETE}
 ),
 remarks AS (
   SELECT *, CAST(length(text) AS INTEGER) AS len FROM prepared WHERE text <> ''

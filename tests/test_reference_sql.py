@@ -47,6 +47,7 @@ JOBS = {
     "word_neighborhood": (Ph.word_neighborhood, Ph.WORD_NEIGHBORHOOD_SQL),
     "phrases_by_purpose": (Ph.phrases_by_purpose, Ph.PHRASES_BY_PURPOSE_SQL),
     "phrases_by_outcome": (Ph.phrases_by_outcome, Ph.PHRASES_BY_OUTCOME_SQL),
+    "phrases_by_stage": (Ph.phrases_by_stage, Ph.PHRASES_BY_STAGE_SQL),
     "term_counts": (We.term_counts, We.TERM_COUNTS_SQL),
     "with_author_totals": (We.with_author_totals, We.WITH_AUTHOR_TOTALS_SQL),
     "tf_idf": (We.tf_idf, We.TF_IDF_SQL),
