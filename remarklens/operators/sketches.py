@@ -27,21 +27,32 @@ from remarklens.operators.ranking import top_k
 _SUMMARY_SCHEMA = "phrase string, c long, d long"
 
 
-def _summarise(capacity: int):
+def _summarise(capacity: int, names: int):
     def run(batches):
         counters = pd.Series(dtype="int64")
         subtracted = 0
+        seen: list[str] = []
         for batch in batches:
             if batch.empty:
                 continue
             counts = batch["phrase"].value_counts()
+            if len(seen) < names:
+                seen.extend(p for p in counts.index[: names - len(seen)] if p not in set(seen))
             counters = counters.add(counts, fill_value=0).astype("int64")
             if len(counters) > capacity:
                 cut = int(counters.nlargest(capacity + 1).iloc[-1])
                 subtracted += cut
                 counters = counters - cut
                 counters = counters[counters > 0]
-        rows = pd.DataFrame({"phrase": counters.index.astype(object), "c": counters.values.astype("int64")})
+        # Phrases seen here but no longer counted are named with a counter of
+        # 0, a valid lower bound, so at least ``names`` phrases can be reported.
+        spare = [p for p in seen if p not in counters.index]
+        rows = pd.DataFrame(
+            {
+                "phrase": list(counters.index.astype(object)) + spare,
+                "c": list(counters.values.astype("int64")) + [0] * len(spare),
+            }
+        )
         rows["d"] = 0
         marker = pd.DataFrame({"phrase": [None], "c": [0], "d": [subtracted]})
         yield pd.concat([rows, marker], ignore_index=True)
@@ -49,12 +60,16 @@ def _summarise(capacity: int):
     return run
 
 
-def approx_phrase_counts(grams: DataFrame, n: int, epsilon: float = 0.001) -> DataFrame:
-    """``(phrase, n_est)`` upper estimates for every phrase kept by a summary."""
+def approx_phrase_counts(grams: DataFrame, n: int, epsilon: float = 0.001, names: int = 0) -> DataFrame:
+    """``(phrase, n_est)`` upper estimates for every phrase kept by a summary.
+
+    Each partition also names up to ``names`` phrases it saw even when their
+    counters were dropped, so a top-``names`` report is never short.
+    """
     capacity = max(1, math.ceil(1.0 / epsilon))
     words = [f"word{i}" for i in range(1, n + 1)]
     phrases = grams.select(F.concat_ws(" ", *words).alias("phrase"))
-    summaries = phrases.mapInPandas(_summarise(capacity), _SUMMARY_SCHEMA)
+    summaries = phrases.mapInPandas(_summarise(capacity, names), _SUMMARY_SCHEMA)
     merged = summaries.groupBy("phrase").agg(F.sum("c").alias("c"), F.sum("d").alias("d"))
     slack = merged.where(F.col("phrase").isNull()).select(F.sum("d")).scalar()
     return merged.where(F.col("phrase").isNotNull()).select(
@@ -68,4 +83,4 @@ def approx_top_phrases(grams: DataFrame, n: int, k: int = 30, epsilon: float = 0
     Every phrase whose true count exceeds the ``k``-th highest true count by
     more than ``epsilon * N`` is returned.
     """
-    return top_k(approx_phrase_counts(grams, n, epsilon), "n_est", ["phrase"], k)
+    return top_k(approx_phrase_counts(grams, n, epsilon, names=k), "n_est", ["phrase"], k)
