@@ -38,6 +38,20 @@ def top_author(prepared: DataFrame) -> Column:
     return top_k(remark_counts(prepared), "n", ["author"], 1).select("author").scalar()
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written as a Parquet table under the session's checkpoint folder and read back.
+
+    Used for aggregates read more than once in a job (for example term counts,
+    which feed the totals, the document frequencies and the document count),
+    so the tokens behind them are computed once and a lost executor does not
+    send the job back to the raw text. The stored table keeps column
+    statistics, so the planner can still size the joins that read it.
+    """
+    path = scratch_path(df.sparkSession, "stage") + ".parquet"
+    write_table(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 def output_dir(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return out_dir.rstrip("/") if out_dir else scratch_path(spark, job)
 

@@ -20,7 +20,7 @@ def _term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _tf_idf_and_top(spark: SparkSession, tables_dir: str):
     prepared = common.remarks(spark, tables_dir)
-    counts = Wt.term_counts(tokenize(prepared, keep=("author",)))
+    counts = common.checkpointed(Wt.term_counts(tokenize(prepared, keep=("author",))))
     weights = Wt.tf_idf(Wt.with_totals(counts))
     return weights, top_authors(prepared, common.TOP_AUTHORS)
 
@@ -43,7 +43,7 @@ WITH_AUTHOR_TOTALS_SQL = with_ctes(BASE, WEIGHTS, query="SELECT author, word, n,
 
 def tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """tf, idf and tf-idf per (author, word), a document being all text by one author."""
-    return Wt.tf_idf(Wt.with_totals(_term_counts(spark, tables_dir)))
+    return Wt.tf_idf(Wt.with_totals(common.checkpointed(_term_counts(spark, tables_dir))))
 
 
 TF_IDF_SQL = with_ctes(BASE, WEIGHTS, query="SELECT author, word, n, total, tf, idf, tf_idf FROM tf_idf")
