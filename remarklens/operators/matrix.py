@@ -56,17 +56,26 @@ def _bounded_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     return r.select("row_key", F.explode("cols").alias("col_key"))
 
 
-def matrix_slice(cells: DataFrame, n_rows: int = 10, n_cols: int = 5) -> DataFrame:
-    """A dense block of leading rows and columns; absent cells are 0.
-
-    Rows are ordered by their largest value descending, then key; columns
-    likewise over all rows. Each side is cut to its size before the block is
-    formed, so the block never exceeds ``n_rows * n_cols`` cells.
+def matrix_slice(cells: DataFrame, n_rows: int = 10, n_cols: int = 5, row_keys=None, col_keys=None) -> DataFrame:
+    """A dense block of the matrix; absent cells are 0.
+
+    Rows and columns are either given by label (``row_keys``, ``col_keys``) or
+    chosen by leading position: rows ordered by their largest value
+    descending, then key, and columns likewise over all rows. Each side is
+    cut to its size before the block is formed, so the block never exceeds
+    ``n_rows * n_cols`` cells (or the number of labels given).
     """
-    row_max = cells.groupBy("row_key").agg(F.max("value").alias("m"))
-    col_max = cells.groupBy("col_key").agg(F.max("value").alias("m"))
-    rows = top_k(row_max, "m", ["row_key"], n_rows).select(F.col("row_key").alias("key"))
-    cols = top_k(col_max, "m", ["col_key"], n_cols).select(F.col("col_key").alias("key"))
+    spark = cells.sparkSession
+    if row_keys is not None:
+        rows = spark.createDataFrame([(k,) for k in row_keys], "key string")
+    else:
+        row_max = cells.groupBy("row_key").agg(F.max("value").alias("m"))
+        rows = top_k(row_max, "m", ["row_key"], n_rows).select(F.col("row_key").alias("key"))
+    if col_keys is not None:
+        cols = spark.createDataFrame([(k,) for k in col_keys], "key string")
+    else:
+        col_max = cells.groupBy("col_key").agg(F.max("value").alias("m"))
+        cols = top_k(col_max, "m", ["col_key"], n_cols).select(F.col("col_key").alias("key"))
     block = _bounded_pairs(rows, cols)
     filled = block.join(cells, ["row_key", "col_key"], "left")
     return filled.select("row_key", "col_key", F.coalesce(F.col("value"), F.lit(0.0)).alias("value"))

@@ -235,6 +235,8 @@ def test_matrix_slice_fills_zeros(spark):
     )
     block = {(r["row_key"], r["col_key"]): r["value"] for r in M.matrix_slice(cells, 2, 2).collect()}
     assert block == {("a", "x"): 3.0, ("a", "z"): 0.0, ("b", "x"): 0.0, ("b", "z"): 2.0}
+    named = {(r["row_key"], r["col_key"]): r["value"] for r in M.matrix_slice(cells, row_keys=["b"], col_keys=["x", "z", "q"]).collect()}
+    assert named == {("b", "x"): 0.0, ("b", "z"): 2.0, ("b", "q"): 0.0}
     shape = M.matrix_shape(cells, "row_key", "col_key", "value").first()
     assert (shape["n_rows"], shape["n_cols"], shape["n_nonzero"]) == (2, 3, 3)
     assert shape["sparsity"] == pytest.approx(0.5)
