@@ -3,9 +3,10 @@
 The matrix is assembled in Spark: words get dense integer ids, cells are
 grouped into one sparse row vector per word, and MLlib's distributed SVD
 (``IndexedRowMatrix.computeSVD``) runs one cluster job per matrix-vector
-product. The matrix cells are checkpointed to the session's checkpoint
-folder first, so the iterations restart from stored data if an executor is
-lost instead of recomputing the co-occurrence counts.
+product. The matrix cells are first stored under the session's checkpoint folder
+(unless the caller passes cells it already stored), so the iterations restart
+from stored data if an executor is lost instead of recomputing the
+co-occurrence counts.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from remarklens.session import checkpoint_root
+from remarklens.sources.tables import staged
 
 DEFAULT_RANK = 16
 
@@ -33,12 +34,17 @@ def index_keys(keys: DataFrame, key_col: str, idx_col: str = "idx") -> DataFrame
 class WordMatrix:
     """A square sparse matrix over a word vocabulary, ready for MLlib."""
 
-    def __init__(self, cells: DataFrame, row_col: str = "word1", col_col: str = "word2", value_col: str = "pmi"):
+    def __init__(
+        self,
+        cells: DataFrame,
+        row_col: str = "word1",
+        col_col: str = "word2",
+        value_col: str = "pmi",
+        stored: bool = False,
+    ):
         spark = cells.sparkSession
-        checkpoint_root(spark)
-        stored = cells.select(
-            F.col(row_col).alias("r"), F.col(col_col).alias("c"), F.col(value_col).alias("v")
-        ).checkpoint(eager=True)
+        coords = cells.select(F.col(row_col).alias("r"), F.col(col_col).alias("c"), F.col(value_col).alias("v"))
+        stored = coords if stored else staged(coords, "matrix-cells")
         words = stored.select(F.col("r").alias("word")).unionByName(stored.select(F.col("c").alias("word")))
         self.index = index_keys(words, "word").persist(StorageLevel.MEMORY_AND_DISK)
         self.size = self.index.count()

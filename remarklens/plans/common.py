@@ -15,7 +15,7 @@ from remarklens.operators.prepare import prepare_remarks
 from remarklens.operators.ranking import top_k
 from remarklens.operators.tokens import tokenize
 from remarklens.session import scratch_path
-from remarklens.sources.tables import read_activities, read_table, write_table
+from remarklens.sources.tables import read_activities, read_table, staged, write_table
 
 TOP_AUTHORS = 15
 
@@ -39,17 +39,14 @@ def top_author(prepared: DataFrame) -> Column:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` written as a Parquet table under the session's checkpoint folder and read back.
+    """``df`` stored once under the checkpoint folder, for aggregates a job reads more than once.
 
-    Used for aggregates read more than once in a job (for example term counts,
-    which feed the totals, the document frequencies and the document count),
-    so the tokens behind them are computed once and a lost executor does not
-    send the job back to the raw text. The stored table keeps column
-    statistics, so the planner can still size the joins that read it.
+    Term counts, for example, feed the totals, the document frequencies and
+    the document count; storing them means the tokens behind them are
+    computed once and a lost executor does not send the job back to the raw
+    text.
     """
-    path = scratch_path(df.sparkSession, "stage") + ".parquet"
-    write_table(df, path)
-    return df.sparkSession.read.parquet(path)
+    return staged(df, "stage")
 
 
 def output_dir(spark: SparkSession, out_dir: str | None, job: str) -> str:

@@ -109,6 +109,6 @@ def word_vectors(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     """
     out = common.output_dir(spark, out_dir, "word-vectors")
     pmi = common.store(_pmi(spark, tables_dir), out, "pmi")
-    values, vectors = V.decompose(pmi, SVD_RANK)
+    values, vectors = V.decompose(pmi, SVD_RANK, stored=True)
     common.store(values, out, "singular_values")
     return common.store(vectors, out, "word_vectors")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from remarklens.functions.text import null_if_missing
+from remarklens.session import scratch_path
 
 # The eight CRM variables of an activity export, in export order.
 CRM_COLUMNS = (
@@ -104,3 +105,15 @@ def read_activities_csv(
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Store ``df`` as a Parquet table."""
     df.write.mode(mode).parquet(path)
+
+
+def staged(df: DataFrame, name: str = "stage") -> DataFrame:
+    """``df`` written as a Parquet table under the session's checkpoint folder and read back.
+
+    This cuts the lineage: later steps, and any recomputation after a lost
+    executor, start from the stored table. Unlike an RDD checkpoint, the
+    table keeps size statistics, so the planner can still size joins on it.
+    """
+    path = scratch_path(df.sparkSession, name) + ".parquet"
+    write_table(df, path)
+    return df.sparkSession.read.parquet(path)
