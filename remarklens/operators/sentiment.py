@@ -31,6 +31,19 @@ def author_scores(term_counts: DataFrame, valence_lexicon: DataFrame) -> DataFra
     )
 
 
+def group_scores(counts: DataFrame, valence_lexicon: DataFrame, group_col: str) -> DataFrame:
+    """``(group_col, matched, score)``: count-weighted mean valence per group.
+
+    ``counts`` holds ``(group_col, word, n)``; ``matched`` is the number of
+    token occurrences found in the lexicon. Groups with no match are absent.
+    """
+    matched = counts.join(_valence(valence_lexicon), "word", "inner")
+    return matched.groupBy(group_col).agg(
+        F.sum("n").cast("bigint").alias("matched"),
+        (F.sum(F.col("score") * F.col("n")) / F.sum("n")).alias("score"),
+    )
+
+
 def author_sentiment(term_counts: DataFrame, valence_lexicon: DataFrame, k: int = 10, ascending: bool = False) -> DataFrame:
     """The ``k`` most positive (or, ascending, least positive) authors, ties kept."""
     return top_k_with_ties(author_scores(term_counts, valence_lexicon), "score", k, ascending=ascending)

@@ -128,3 +128,16 @@ AUTHOR_POLARITY_COUNTS_SQL = with_ctes(
          CAST(coalesce(sum(t.n) FILTER (WHERE v.score < 0), 0) AS BIGINT) AS negative
   FROM term_counts t LEFT JOIN valence_lexicon v ON v.word = t.word GROUP BY t.author)""",
 )
+
+
+def sentiment_by_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean valence of the remarks behind each activity outcome (status), stop words included."""
+    counts = term_counts(tokenize(common.remarks(spark, tables_dir), keep=("outcome",)), "outcome")
+    return S.group_scores(counts, _valence(spark, tables_dir), "outcome")
+
+
+SENTIMENT_BY_OUTCOME_SQL = with_ctes(
+    BASE,
+    query="""SELECT t.outcome, CAST(count(*) AS BIGINT) AS matched, avg(v.score) AS score
+FROM tokens t JOIN valence_lexicon v ON v.word = t.word GROUP BY t.outcome""",
+)

@@ -10,6 +10,7 @@ from remarklens.operators import cooccurrence as C
 from remarklens.operators import matrix as M
 from remarklens.operators import phrases as Ph
 from remarklens.operators import prepare as P
+from remarklens.operators import ranking as R
 from remarklens.operators import sentiment as S
 from remarklens.operators import tokens as T
 from remarklens.operators import weights as Wt
@@ -248,3 +249,27 @@ def test_empty_input(spark, f1, f1_stop):
     assert Ph.top_bigrams(empty, f1_stop).count() == 0
     assert A.author_activity_report(empty).count() == 0
 
+
+
+def test_chart_series(spark):
+    scores = spark.createDataFrame([("rep_a", 2.0), ("rep_b", -1.5), ("rep_c", 2.0)], "author string, score double")
+    rows = [tuple(r) for r in R.chart_series(scores, "author", "score").collect()]
+    assert rows == [
+        ("rep_a", 2.0, 1, "(2.0)", True),
+        ("rep_c", 2.0, 2, "(2.0)", True),
+        ("rep_b", -1.5, 3, "(-1.5)", False),
+    ]
+
+
+def test_cleaning_can_separate_instead_of_fuse(f1):
+    spaced = {r["activity_id"]: r["text"] for r in P.prepare_remarks(f1, replacement=" ").collect()}
+    assert spaced[2] == "Payment follow up on      "
+    assert spaced[6] == "     "
+    assert len(T.tokenize(P.prepare_remarks(f1, replacement=" ")).where("activity_id = 2").collect()) == 4
+
+
+def test_sentiment_by_group(remarks, f1_valence):
+    counts = Wt.term_counts(T.tokenize(remarks, keep=("outcome",)), "outcome")
+    got = {r["outcome"]: (r["matched"], r["score"]) for r in S.group_scores(counts, f1_valence, "outcome").collect()}
+    assert got["Won"] == (1, pytest.approx(2.0))
+    assert got["Open"][0] == 5 and got["Open"][1] == pytest.approx((2 * 2 - 3 - 1 - 1) / 5)

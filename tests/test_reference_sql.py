@@ -71,6 +71,7 @@ JOBS = {
     "word_contributions_weighted": (Se.word_contributions_weighted, Se.WORD_CONTRIBUTIONS_WEIGHTED_SQL),
     "word_contributions_for_author": (Se.word_contributions_for_author, Se.WORD_CONTRIBUTIONS_FOR_AUTHOR_SQL),
     "author_polarity_counts": (Se.author_polarity_counts, Se.AUTHOR_POLARITY_COUNTS_SQL),
+    "sentiment_by_outcome": (Se.sentiment_by_outcome, Se.SENTIMENT_BY_OUTCOME_SQL),
 }
 
 # Jobs whose inputs the odd tables (NULLs, repeated rows, repeated keys) stress most.
