@@ -197,6 +197,7 @@ def test_word_cloud_floor(spark):
 
 
 def test_graph(spark):
+    # Made-up pair counts for the test.
     counts = spark.createDataFrame(
         [("payment", "due", 80), ("due", "payment", 76), ("late", "fee", 75), ("amount", "paid", 6), ("x", "amount", 5)],
         "word1 string, word2 string, n long",
@@ -210,6 +211,7 @@ def test_graph(spark):
 
 
 def test_stop_lexicon_helpers(spark):
+    # A made-up stop list with a repeat, a NULL, a capital and a hyphen.
     stop = spark.createDataFrame(
         [("the", "core"), ("the", "core"), (None, "core"), ("The", "extended"), ("follow-up", "custom")],
         "word string, lexicon string",
