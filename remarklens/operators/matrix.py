@@ -6,11 +6,15 @@ non-zero cells; it is never pivoted.
 
 from __future__ import annotations
 
+from pyspark.mllib.linalg.distributed import CoordinateMatrix, MatrixEntry
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remarklens.operators.prepare import keep_authors
 from remarklens.operators.ranking import top_k
+from remarklens.operators.vectors import index_keys
+from remarklens.sources.lexicons import BROADCAST_MAX_ROWS, bounded_broadcast
+from remarklens.sources.tables import staged
 
 
 def document_term_matrix(weights: DataFrame, authors: DataFrame) -> DataFrame:
@@ -119,3 +123,71 @@ def cosine_similarity_of_keys(cells: DataFrame, keys: DataFrame) -> DataFrame:
         F.coalesce(F.col("dot"), F.lit(0.0)) / denom
     )
     return joined.select("author1", "author2", cosine.alias("cosine"))
+
+
+def _cosine(dot: str, norm1: str, norm2: str):
+    """``dot / (norm1 * norm2)``; NULL when either norm is 0 or absent, 0 when there is no dot."""
+    denom = F.coalesce(F.col(norm1), F.lit(0.0)) * F.coalesce(F.col(norm2), F.lit(0.0))
+    return F.when(denom == 0, F.lit(None).cast("double")).otherwise(F.coalesce(F.col(dot), F.lit(0.0)) / denom)
+
+
+def gram_entries(entries: DataFrame, n_rows: int, n_cols: int, row_block: int, col_block: int) -> DataFrame:
+    """``(i, j, dot)`` for ``i < j``: the non-zero upper part of the row Gram matrix.
+
+    ``entries`` holds the non-zero cells ``(i, j, value)`` of a matrix ``D``
+    with ``n_rows`` rows and ``n_cols`` columns, addressed by dense ids.
+    ``D`` becomes an MLlib ``BlockMatrix`` and ``D * D^T`` is computed block
+    by block: each task multiplies a sparse block of ``D`` by a dense block of
+    ``D^T`` and partial blocks are summed by block key. No step lists the row
+    pairs that share a column, so a column used by almost every row (a
+    common word) costs one block product instead of a quadratic fan-out.
+    """
+    spark = entries.sparkSession
+    if n_rows == 0 or n_cols == 0:
+        return spark.createDataFrame([], "i long, j long, dot double")
+    coords = CoordinateMatrix(entries.rdd.map(lambda r: MatrixEntry(r[0], r[1], r[2])), n_rows, n_cols)
+    d = coords.toBlockMatrix(row_block, col_block)
+    gram = d.multiply(d.transpose()).toCoordinateMatrix()
+    upper = gram.entries.filter(lambda e: e.i < e.j and e.value != 0.0).map(lambda e: (e.i, e.j, float(e.value)))
+    return spark.createDataFrame(upper, "i long, j long, dot double")
+
+
+def cosine_similarity_all(
+    cells: DataFrame, keys: DataFrame, row_block: int = 256, col_block: int = 4096
+) -> DataFrame:
+    """Cosine similarity of every unordered pair of row keys, zero pairs included.
+
+    ``cells`` is a coordinate matrix ``(row_key, col_key, value)``; ``keys``
+    is ``(author)``, every row key to report, including keys whose row is
+    all zero or absent. Output ``(author1, author2, cosine)`` with
+    ``author1 < author2`` in byte order; the cosine is NULL when either row
+    has norm 0 and 0 when the rows share no non-zero column.
+
+    The output has ``n * (n - 1) / 2`` rows by definition. Keys get dense ids
+    in byte order, and every key row expands its own later partners with
+    ``sequence``, so the pair list is built in parallel and no task holds the
+    whole key list. Dot products come from a blocked Gram matrix
+    (:func:`gram_entries`) and are joined onto the pairs by id.
+    """
+    nonzero = cells.where(F.col("value") != 0)
+    ids = staged(index_keys(keys.select(F.col("author").cast("string")), "author", "i"), "cosine-keys")
+    col_ids = staged(index_keys(nonzero.select("col_key"), "col_key", "j"), "cosine-columns")
+    n, n_cols = ids.count(), col_ids.count()
+    row_ids = bounded_broadcast(ids.select(F.col("author").alias("row_key"), "i"))
+    entries = staged(
+        nonzero.join(row_ids, "row_key").join(bounded_broadcast(col_ids), "col_key").select("i", "j", "value"),
+        "cosine-cells",
+    )
+    dots = gram_entries(entries, n, n_cols, row_block, col_block)
+    norms = entries.groupBy("i").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"))
+    firsts = ids.where(F.col("i") < n - 1).select(
+        F.col("author").alias("author1"), "i", F.explode(F.sequence(F.col("i") + 1, F.lit(n - 1))).alias("j")
+    )
+    seconds = bounded_broadcast(ids.select(F.col("i").alias("j"), F.col("author").alias("author2")))
+    n1 = norms.select("i", F.col("norm").alias("norm1"))
+    n2 = norms.select(F.col("i").alias("j"), F.col("norm").alias("norm2"))
+    if n <= BROADCAST_MAX_ROWS:
+        n1, n2 = F.broadcast(n1), F.broadcast(n2)
+    pairs = firsts.join(seconds, "j").join(n1, "i", "left").join(n2, "j", "left")
+    joined = pairs.join(dots, ["i", "j"], "left")
+    return joined.select("author1", "author2", _cosine("dot", "norm1", "norm2").alias("cosine"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from remarklens.operators import matrix as M
 from remarklens.operators import weights as Wt
@@ -157,3 +158,38 @@ FROM top_authors a JOIN top_authors b ON a.author < b.author
 LEFT JOIN (SELECT row_key, sqrt(sum(value * value)) AS norm FROM dtm GROUP BY row_key) na ON na.row_key = a.author
 LEFT JOIN (SELECT row_key, sqrt(sum(value * value)) AS norm FROM dtm GROUP BY row_key) nb ON nb.row_key = b.author""",
 )
+
+
+def author_similarity_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cosine similarity of the tf-idf vectors of every pair of authors, zero pairs included.
+
+    Every author with at least one token takes part. The term counts are
+    stored once; the tf-idf cells and the author list both derive from them.
+    """
+    counts = common.checkpointed(_term_counts(spark, tables_dir))
+    weights = Wt.tf_idf(Wt.with_totals(counts))
+    cells = weights.select(F.col("author").alias("row_key"), F.col("word").alias("col_key"), F.col("tf_idf").alias("value"))
+    return M.cosine_similarity_all(cells, counts.select("author").distinct())
+
+
+AUTHOR_SIMILARITY_ALL_SQL = with_ctes(
+    BASE,
+    WEIGHTS,
+    """all_cells AS (
+  SELECT author AS row_key, word AS col_key, tf_idf AS value FROM tf_idf WHERE tf_idf <> 0
+),
+all_authors AS (SELECT DISTINCT author FROM tf_idf),
+all_norms AS (SELECT row_key, sqrt(sum(value * value)) AS norm FROM all_cells GROUP BY row_key),
+all_dots AS (
+  SELECT x.row_key AS author1, y.row_key AS author2, sum(x.value * y.value) AS dot
+  FROM all_cells x JOIN all_cells y ON x.col_key = y.col_key AND x.row_key < y.row_key
+  GROUP BY x.row_key, y.row_key
+)""",
+    query="""SELECT a.author AS author1, b.author AS author2,
+  CASE WHEN coalesce(na.norm, 0) * coalesce(nb.norm, 0) = 0 THEN NULL
+       ELSE coalesce(d.dot, 0) / (na.norm * nb.norm) END AS cosine
+FROM all_authors a JOIN all_authors b ON a.author < b.author
+LEFT JOIN all_dots d ON d.author1 = a.author AND d.author2 = b.author
+LEFT JOIN all_norms na ON na.row_key = a.author
+LEFT JOIN all_norms nb ON nb.row_key = b.author""",
+)

@@ -166,6 +166,43 @@ def test_cosine_of_an_all_zero_row_is_null(spark):
     assert cos == {("a", "b"): pytest.approx(1.0), ("a", "z"): None, ("b", "z"): None}
 
 
+def test_cosine_of_all_pairs_matches_brute_force(spark):
+    # Made-up cells: a key with no cells, an explicit zero, negative values,
+    # keys that differ only by case, and a column every row shares.
+    cells = [
+        ("Bo", "x", 1.0), ("Bo", "y", 2.0), ("al", "x", -1.0), ("al", "z", 3.0), ("cy", "w", 4.0),
+        ("cy", "y", 0.0), ("bo", "x", 2.0), ("bo", "y", 4.0), ("dee", "v", 1.5), ("dee", "x", 0.5),
+        ("ed", "u", 2.0),
+    ]
+    keys = sorted({c[0] for c in cells} | {"zed"})
+    cells_df = spark.createDataFrame(cells, "row_key string, col_key string, value double")
+    keys_df = spark.createDataFrame([(k,) for k in keys], "author string")
+    got = M.cosine_similarity_all(cells_df, keys_df, row_block=2, col_block=3).collect()
+    vec = {k: {} for k in keys}
+    for r, c, v in cells:
+        vec[r][c] = v
+    expected = {}
+    for i, a in enumerate(keys):
+        for b in keys[i + 1:]:
+            na = sum(v * v for v in vec[a].values()) ** 0.5
+            nb = sum(v * v for v in vec[b].values()) ** 0.5
+            dot = sum(v * vec[b].get(c, 0.0) for c, v in vec[a].items())
+            expected[(a, b)] = None if na * nb == 0 else dot / (na * nb)
+    got_map = {(r["author1"], r["author2"]): r["cosine"] for r in got}
+    assert len(got) == len(keys) * (len(keys) - 1) // 2
+    assert set(got_map) == set(expected)
+    for pair, value in expected.items():
+        assert got_map[pair] == (None if value is None else pytest.approx(value, abs=1e-12)), pair
+    assert got_map[("Bo", "bo")] == pytest.approx(1.0)
+    assert got_map[("al", "ed")] == 0.0
+
+
+def test_cosine_of_all_pairs_with_one_key(spark):
+    cells = spark.createDataFrame([("a", "x", 1.0)], "row_key string, col_key string, value double")
+    keys = spark.createDataFrame([("a",)], "author string")
+    assert M.cosine_similarity_all(cells, keys).count() == 0
+
+
 def test_sentiment(remarks, f1_valence, f1_stop, f1_emotion):
     counts = Wt.term_counts(T.tokenize(remarks))
     scores = as_dict(S.author_scores(counts, f1_valence), "author", "score")

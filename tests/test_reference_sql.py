@@ -57,6 +57,7 @@ JOBS = {
     "matrix_slice": (We.matrix_slice, We.MATRIX_SLICE_SQL),
     "dtm_shape": (We.dtm_shape, We.DTM_SHAPE_SQL),
     "author_vocabulary_comparison": (We.author_vocabulary_comparison, We.AUTHOR_VOCABULARY_COMPARISON_SQL),
+    "author_similarity_all": (We.author_similarity_all, We.AUTHOR_SIMILARITY_ALL_SQL),
     "unigram_probabilities": (Co.unigram_probabilities, Co.UNIGRAM_PROBABILITIES_SQL),
     "context_windows": (Co.context_windows, Co.CONTEXT_WINDOWS_SQL),
     "window_tokens": (Co.window_tokens, Co.WINDOW_TOKENS_SQL),
@@ -88,6 +89,7 @@ ODD_JOBS = [
     "tf_idf_by_report",
     "tf_idf",
     "author_vocabulary_comparison",
+    "author_similarity_all",
     "author_sentiment_report",
     "word_contributions",
     "cooccurrence_probabilities",
