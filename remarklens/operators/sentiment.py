@@ -73,6 +73,25 @@ def emotion_words(word_counts: DataFrame, emotion_lexicon: DataFrame, emotions)
     return word_counts.join(lex, "word", "inner").select("sentiment", "word", "n")
 
 
+def author_emotion_profile(content_counts: DataFrame, emotion_lexicon: DataFrame) -> DataFrame:
+    """Per author and emotion label: how much of the author's writing carries that emotion.
+
+    ``content_counts`` is ``(author, word, n)`` over non-stop tokens. Output
+    ``(author, sentiment, n, tokens, share)``: ``n`` is the occurrences of
+    words with the label, ``tokens`` the author's non-stop tokens and
+    ``share = n / tokens``. A word counts once per label even if the lexicon
+    repeats the pair; labels an author never uses are absent.
+    """
+    lex = bounded_broadcast(emotion_lexicon.select("word", "sentiment").distinct())
+    totals = content_counts.groupBy("author").agg(F.sum("n").cast("bigint").alias("tokens"))
+    labelled = content_counts.join(lex, "word", "inner").groupBy("author", "sentiment").agg(
+        F.sum("n").cast("bigint").alias("n")
+    )
+    return labelled.join(totals, "author", "inner").select(
+        "author", "sentiment", "n", "tokens", (F.col("n") / F.col("tokens")).alias("share")
+    )
+
+
 def author_polarity_counts(term_counts: DataFrame, valence_lexicon: DataFrame) -> DataFrame:
     """Per author: tokens, occurrences of positive and negative words, and their shares."""
     joined = term_counts.join(_valence(valence_lexicon), "word", "left")

@@ -126,6 +126,33 @@ EMOTION_WORDS_REPORT_SQL = with_ctes(
 )
 
 
+def author_emotion_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every author's use of each emotion label: occurrences and share of their non-stop tokens.
+
+    Who writes most about trust, anger or joy, and who leans positive or
+    negative, over all authors at once.
+    """
+    counts = W.content_word_counts(
+        common.remarks(spark, tables_dir), common.lexicon(spark, tables_dir, "stop"), ("author",)
+    )
+    return S.author_emotion_profile(counts, common.lexicon(spark, tables_dir, "emotion"))
+
+
+AUTHOR_EMOTION_PROFILE_SQL = with_ctes(
+    BASE,
+    """author_content AS (
+  SELECT author, word, count(*) AS n FROM tokens WHERE word NOT IN (SELECT word FROM stop) GROUP BY author, word
+),
+author_tokens AS (SELECT author, sum(n) AS tokens FROM author_content GROUP BY author)""",
+    query="""SELECT c.author, e.sentiment, CAST(sum(c.n) AS BIGINT) AS n, CAST(t.tokens AS BIGINT) AS tokens,
+       sum(c.n) / t.tokens AS share
+FROM author_content c
+JOIN (SELECT DISTINCT word, sentiment FROM emotion_lexicon) e ON e.word = c.word
+JOIN author_tokens t ON t.author = c.author
+GROUP BY c.author, e.sentiment, t.tokens""",
+)
+
+
 def emotion_words_for_author(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-stop words of the most active author that carry the anger label."""
     prepared = common.remarks(spark, tables_dir)

@@ -203,6 +203,21 @@ def test_cosine_of_all_pairs_with_one_key(spark):
     assert M.cosine_similarity_all(cells, keys).count() == 0
 
 
+def test_author_emotion_profile(remarks, f1_stop, f1_emotion, spark):
+    repeated = f1_emotion.unionByName(spark.createDataFrame([("good", "joy")], "word string, sentiment string"))
+    counts = W.content_word_counts(remarks, f1_stop, ("author",))
+    rows = {(r["author"], r["sentiment"]): (r["n"], r["tokens"], r["share"]) for r in S.author_emotion_profile(counts, repeated).collect()}
+    assert rows == {
+        ("rep_a", "joy"): (2, 6, pytest.approx(2 / 6)),
+        ("rep_a", "trust"): (3, 6, pytest.approx(3 / 6)),
+        ("rep_ab", "joy"): (1, 4, pytest.approx(1 / 4)),
+        ("rep_ab", "trust"): (2, 4, pytest.approx(2 / 4)),
+        ("rep_b", "trust"): (2, 8, pytest.approx(2 / 8)),
+        ("rep_b", "anger"): (2, 8, pytest.approx(2 / 8)),
+        ("rep_b", "disgust"): (1, 8, pytest.approx(1 / 8)),
+    }
+
+
 def test_sentiment(remarks, f1_valence, f1_stop, f1_emotion):
     counts = Wt.term_counts(T.tokenize(remarks))
     scores = as_dict(S.author_scores(counts, f1_valence), "author", "score")

@@ -39,6 +39,7 @@ JOBS = {
     "parts_of_speech_words": (Wo.parts_of_speech_words, Wo.PARTS_OF_SPEECH_WORDS_SQL),
     "emotion_words_report": (Wo.emotion_words_report, Wo.EMOTION_WORDS_REPORT_SQL),
     "emotion_words_for_author": (Wo.emotion_words_for_author, Wo.EMOTION_WORDS_FOR_AUTHOR_SQL),
+    "author_emotion_profile": (Wo.author_emotion_profile, Wo.AUTHOR_EMOTION_PROFILE_SQL),
     "bigram_counts": (Ph.bigram_counts, Ph.BIGRAM_COUNTS_SQL),
     "top_bigrams": (Ph.top_bigrams, Ph.TOP_BIGRAMS_SQL),
     "top_trigrams": (Ph.top_trigrams, Ph.TOP_TRIGRAMS_SQL),
@@ -86,6 +87,7 @@ ODD_JOBS = [
     "tag_parts_of_speech",
     "parts_of_speech_words",
     "emotion_words_report",
+    "author_emotion_profile",
     "tf_idf_by_report",
     "tf_idf",
     "author_vocabulary_comparison",
