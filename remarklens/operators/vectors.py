@@ -22,6 +22,12 @@ from remarklens.sources.tables import staged
 
 DEFAULT_RANK = 16
 
+# Non-zero cells per partition of the row matrix the solver iterates over
+# (about 48 MB of sparse vector data). Every solver step is one distributed
+# aggregation over these partitions, so a small matrix kept in few
+# partitions saves a shuffle stage per step, while a large one still spreads.
+CELLS_PER_PARTITION = 4_000_000
+
 
 def index_keys(keys: DataFrame, key_col: str, idx_col: str = "idx") -> DataFrame:
     """``(key_col, idx_col)``: dense ids 0..n-1 for the distinct keys, in key order."""
@@ -48,6 +54,7 @@ class WordMatrix:
         words = stored.select(F.col("r").alias("word")).unionByName(stored.select(F.col("c").alias("word")))
         self.index = index_keys(words, "word").persist(StorageLevel.MEMORY_AND_DISK)
         self.size = self.index.count()
+        self.n_cells = stored.count()
         ri = self.index.select(F.col("word").alias("r"), F.col("idx").alias("i"))
         ci = self.index.select(F.col("word").alias("c"), F.col("idx").alias("j"))
         entries = stored.join(ri, "r").join(ci, "c").where(F.col("v") != 0)
@@ -58,7 +65,8 @@ class WordMatrix:
         """``(index, vector)`` rows, persisted so that every solver iteration reads them from memory.
 
         MLlib builds its row matrix from this DataFrame on the JVM side, so
-        the iterations never call back into Python.
+        the iterations never call back into Python. The rows are spread over
+        one partition per :data:`CELLS_PER_PARTITION` cells.
         """
         n = self.size
 
@@ -68,7 +76,9 @@ class WordMatrix:
         schema = T.StructType(
             [T.StructField("index", T.LongType(), False), T.StructField("vector", VectorUDT(), False)]
         )
-        rows = self.spark.createDataFrame(self.rows.rdd.map(to_row), schema).persist(StorageLevel.MEMORY_AND_DISK)
+        parts = max(1, -(-self.n_cells // CELLS_PER_PARTITION))
+        rows = self.spark.createDataFrame(self.rows.rdd.map(to_row), schema).repartition(parts)
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         rows.count()
         return rows
 
