@@ -6,18 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def unigram_probabilities(tokens: DataFrame) -> DataFrame:
-    """``(word, n, p)``: each word's share of all tokens, stop words included.
+def unigram_counts(tokens: DataFrame) -> DataFrame:
+    """``(word, n)``: occurrences of each word, stop words included."""
+    return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+
+
+def word_shares(counts: DataFrame) -> DataFrame:
+    """``(word, n, p)`` from ``(word, n)``: each word's share of all counted tokens.
 
-    The total is a scalar subquery over the per-word counts, so it costs one
-    more pass over already aggregated rows rather than over the tokens.
+    The total is a scalar subquery over the per-word counts. Pass counts
+    that are already stored, so the subquery reads them instead of
+    recomputing the tokens.
     """
-    counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     total = counts.select(F.sum("n")).scalar()
     return counts.select("word", "n", (F.col("n") / total).alias("p"))
 
 
-def _upper_pair_counts(windows: DataFrame) -> DataFrame:
+def unigram_probabilities(tokens: DataFrame) -> DataFrame:
+    """``(word, n, p)``: each word's share of all tokens, stop words included."""
+    return word_shares(unigram_counts(tokens))
+
+
+def upper_pair_counts(windows: DataFrame) -> DataFrame:
     """``(word1, word2, n)`` with ``word1 <= word2``: windows holding both words.
 
     Each window's words are deduplicated and sorted; position ``i`` is then
@@ -40,7 +50,15 @@ def cooccurrence_probabilities(windows: DataFrame) -> DataFrame:
     as ``word1 <= word2`` and mirrored after the shuffle, which halves the
     rows that are generated and moved.
     """
-    upper = _upper_pair_counts(windows)
+    return pair_shares(upper_pair_counts(windows))
+
+
+def pair_shares(upper: DataFrame) -> DataFrame:
+    """Mirror ``word1 <= word2`` pair counts into both orders and add each pair's share ``p``.
+
+    The normaliser is a scalar subquery over ``upper``; pass counts that are
+    already stored so that it does not recompute the windows.
+    """
     total = upper.select(
         F.sum(F.when(F.col("word1") == F.col("word2"), F.col("n")).otherwise(2 * F.col("n")))
     ).scalar()

@@ -20,16 +20,31 @@ def _windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.context_windows(common.remarks(spark, tables_dir), WINDOW_SIZE)
 
 
+def _unigrams(prepared: DataFrame) -> DataFrame:
+    """Word shares from per-word counts stored once.
+
+    The counts feed the total and, in the PMI jobs, both sides of the pair
+    normalisation; storing them keeps those from each re-tokenising the
+    remarks.
+    """
+    return C.word_shares(common.checkpointed(C.unigram_counts(T.tokenize(prepared, keep=()))))
+
+
+def _pairs(prepared: DataFrame) -> DataFrame:
+    """Pair shares from ``word1 <= word2`` window counts stored once, so the total reads them."""
+    windows = T.context_windows(prepared, WINDOW_SIZE, keep=())
+    return C.pair_shares(common.checkpointed(C.upper_pair_counts(windows)))
+
+
 def _pmi(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepared = common.remarks(spark, tables_dir)
-    unigrams = C.unigram_probabilities(T.tokenize(prepared, keep=()))
-    pairs = C.cooccurrence_probabilities(T.context_windows(prepared, WINDOW_SIZE, keep=()))
-    return C.pmi_matrix(C.normalized_cooccurrence(pairs, unigrams, PAIR_THRESHOLD))
+    normalized = C.normalized_cooccurrence(_pairs(prepared), _unigrams(prepared), PAIR_THRESHOLD)
+    return C.pmi_matrix(normalized)
 
 
 def unigram_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each word's share of all tokens, stop words included."""
-    return C.unigram_probabilities(common.tokens(spark, tables_dir, keep=()))
+    return _unigrams(common.remarks(spark, tables_dir))
 
 
 UNIGRAM_PROBABILITIES_SQL = with_ctes(BASE, WINDOWS, query="SELECT word, n, p FROM unigrams")
@@ -55,7 +70,7 @@ WINDOW_TOKENS_SQL = with_ctes(
 
 def cooccurrence_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Windows holding each ordered word pair, and the pair's share of all pair counts."""
-    return C.cooccurrence_probabilities(T.context_windows(common.remarks(spark, tables_dir), WINDOW_SIZE, keep=()))
+    return _pairs(common.remarks(spark, tables_dir))
 
 
 COOCCURRENCE_PROBABILITIES_SQL = with_ctes(BASE, WINDOWS, query="SELECT word1, word2, n, p FROM cooccurrence")
@@ -64,9 +79,7 @@ COOCCURRENCE_PROBABILITIES_SQL = with_ctes(BASE, WINDOWS, query="SELECT word1, w
 def normalized_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequent window pairs with p divided by both unigram probabilities."""
     prepared = common.remarks(spark, tables_dir)
-    unigrams = C.unigram_probabilities(T.tokenize(prepared, keep=()))
-    pairs = C.cooccurrence_probabilities(T.context_windows(prepared, WINDOW_SIZE, keep=()))
-    return C.normalized_cooccurrence(pairs, unigrams, PAIR_THRESHOLD)
+    return C.normalized_cooccurrence(_pairs(prepared), _unigrams(prepared), PAIR_THRESHOLD)
 
 
 NORMALIZED_COOCCURRENCE_SQL = with_ctes(
