@@ -21,7 +21,7 @@ def local_session(
 
     AQE stays on so that joins against small lexicons or author lists become
     broadcast joins from their measured size, shuffle partitions coalesce and
-    skewed join partitions (one author writes a tenth of all remarks) split.
+    skewed join partitions (one author may write a third of all remarks) split.
     The web UI is off.
     """
     master = f"local[{cores}]" if cores else "local[*]"
