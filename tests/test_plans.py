@@ -49,3 +49,17 @@ def test_stop_words_are_broadcast(spark, data_root, plan_of):
 
 def test_per_group_top_k_is_cut_before_the_exchange(spark, data_root, plan_of):
     assert "WindowGroupLimit" in plan_of(phrases.phrases_by_purpose(spark, f"{data_root}/sf0.001"))
+
+
+def test_global_top_k_keeps_only_k_rows_per_partition(spark, data_root, plan_of):
+    plan = plan_of(phrases.top_bigrams(spark, f"{data_root}/sf0.001"))
+    assert "TakeOrderedAndProject" in plan
+
+
+def test_counts_combine_before_the_shuffle(spark, data_root, plan_of):
+    # Formatted plans number operators from the leaves up, so the partial
+    # aggregate's details come before those of the exchange it feeds.
+    plan = plan_of(phrases.bigram_counts(spark, f"{data_root}/sf0.001"))
+    partial = plan.index("partial_count")
+    final_exchange = plan.index("hashpartitioning(word1")
+    assert partial < final_exchange
