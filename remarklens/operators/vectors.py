@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.mllib.linalg import Vectors, VectorUDT
 from pyspark.mllib.linalg.distributed import IndexedRowMatrix
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,11 +30,36 @@ CELLS_PER_PARTITION = 4_000_000
 
 
 def index_keys(keys: DataFrame, key_col: str, idx_col: str = "idx") -> DataFrame:
-    """``(key_col, idx_col)``: dense ids 0..n-1 for the distinct keys, in key order."""
-    spark = keys.sparkSession
-    distinct = keys.select(key_col).distinct().orderBy(key_col)
-    indexed = distinct.rdd.zipWithIndex().map(lambda p: (p[0][0], p[1]))
-    return spark.createDataFrame(indexed, f"{key_col} string, {idx_col} long")
+    """``(key_col, idx_col)``: dense ids 0..n-1 for the distinct keys, in key order.
+
+    The distinct keys are range-partitioned and sorted, and each row takes
+    its position inside its partition from ``monotonically_increasing_id``
+    (partition index in the upper bits, row number in the lower ones). That
+    table is stored before it is read twice, because range boundaries come
+    from sampling and could differ on recomputation. A row's id is then its
+    partition's offset, a running sum over one count per partition, plus its
+    position. Everything runs on the JVM; the only table that is broadcast
+    has one row per partition.
+    """
+    positioned = (
+        keys.select(key_col)
+        .distinct()
+        .repartitionByRange(key_col)
+        .sortWithinPartitions(key_col)
+        .select(
+            key_col,
+            F.spark_partition_id().cast("long").alias("_part"),
+            F.monotonically_increasing_id().alias("_mono"),
+        )
+    )
+    stored = staged(positioned, "key-index")
+    sizes = stored.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    position = F.col("_mono") - F.shiftleft(F.col("_part"), 33)
+    return stored.join(F.broadcast(offsets), "_part").select(
+        key_col, (F.col("_offset") + position).cast("long").alias(idx_col)
+    )
 
 
 class WordMatrix:

@@ -57,3 +57,24 @@ def test_index_keys_is_dense(spark):
     keys = spark.createDataFrame([("b",), ("a",), ("b",), ("c",)], "word string")
     idx = {r["word"]: r["idx"] for r in V.index_keys(keys, "word").collect()}
     assert idx == {"a": 0, "b": 1, "c": 2}
+
+
+def test_index_keys_is_dense_across_many_partitions(spark):
+    # Made-up keys: repeats, an empty string, mixed case and a spread over
+    # more partitions than there are keys in some of them.
+    words = [f"w{i:04d}" for i in range(0, 3000, 7)] + ["", "B", "a", "b"]
+    keys = spark.createDataFrame([(w,) for w in words * 3], "word string").repartition(13)
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    saved = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        got = {r["word"]: r["idx"] for r in V.index_keys(keys, "word").collect()}
+    finally:
+        spark.conf.set(coalesce, saved)
+    ordered = sorted(set(words), key=lambda w: w.encode())
+    assert got == {w: i for i, w in enumerate(ordered)}
+
+
+def test_index_keys_of_nothing(spark):
+    keys = spark.createDataFrame([], "word string")
+    assert V.index_keys(keys, "word").count() == 0
