@@ -91,3 +91,15 @@ def words(texts: pa.Array, word_bytes: np.ndarray = ALNUM_BYTES) -> Words:
     np.cumsum(_BYTE_VALUES[data] * up[: len(data)], out=sums[1:])
     hashes = mix((sums[end] - sums[begin]) * down[begin])
     return Words(hashes, np.searchsorted(begin, ends - ends[0]))
+
+
+def sequence_digests(found: Words) -> np.ndarray:
+    """Two 64-bit digests (rows) of each text's words in order; 0 for a text without words."""
+    out = np.zeros((2, len(found.first) - 1), dtype=np.uint64)
+    filled = np.diff(found.first) > 0
+    if filled.any():
+        starts = found.first[:-1][filled]
+        place = (np.arange(len(found.hashes)) - np.repeat(found.first[:-1], np.diff(found.first))).astype(np.uint64)
+        for row, factor in zip(out, (_FACTOR, 0xC2B2AE3D27D4EB4F)):
+            row[filled] = np.add.reduceat(mix(found.hashes + place * np.uint64(factor)), starts)
+    return out
