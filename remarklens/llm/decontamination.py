@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remarklens.llm.words import Words, slices, words
+from remarklens.sources.tables import staged
 
 WINDOW = 10
 BENCHMARK_BYTES = 32 << 20
@@ -227,7 +228,9 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     Rows are told apart by ``id_col``; a row without an id is kept, as nothing
     can be said about it.
     """
-    hit = find_matches(docs, benchmark, id_col, text_col).filter(F.size("matches") > 0).select(id_col).distinct()
+    found = find_matches(docs, benchmark, id_col, text_col).filter(F.size("matches") > 0)
+    # Stored, so that Spark knows how few they are before it decides how to join.
+    hit = staged(found.select(id_col).distinct(), "contaminated")
     return docs.join(hit, id_col, "left_anti").select(*docs.columns)
 
 

@@ -219,6 +219,13 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     )
 
 
+def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` with the lowest id of their group of near copies; rows without an id stay."""
+    classes = near_duplicate_groups(docs, id_col, text_col)
+    copies = staged(classes.filter(F.col(id_col) != F.col("class_id")).select(id_col), "near-copies")
+    return docs.join(copies, id_col, "left_anti").select(*docs.columns)
+
+
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to, and the number of its near copies."""
     return near_duplicate_groups(spark.read.parquet(f"{tables_dir}/documents.parquet"))

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from remarklens.llm.words import slices
@@ -142,7 +143,7 @@ def _predict(texts: list[str], parsers: list[tuple[str, Parser]]) -> tuple[list[
 def sample_languages(labelled: DataFrame, id_col: str, text_col: str, lang_col: str) -> tuple[tuple[str, tuple[str, ...]], ...]:
     """A bounded sample of each language: SAMPLE_ROWS rows in order of a hash, SAMPLE_CHARS from the middle of each.
 
-    The rows are picked from ids and labels alone; only theirs texts are then read.
+    The rows are picked from ids and labels alone; only their texts are then read.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
     rows = labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang")).filter("lang IS NOT NULL AND id IS NOT NULL")
@@ -158,10 +159,17 @@ def sample_languages(labelled: DataFrame, id_col: str, text_col: str, lang_col:
     return tuple((lang, tuple(sorted(samples[lang]))) for lang in sorted(samples))
 
 
-def identify_languages(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """``id_col``, ``lang_pred``, ``score`` and ``bits_per_char`` for every row of ``docs``, from its whole text.
+def identify_languages(
+    docs: DataFrame,
+    labelled: DataFrame,
+    keep: list[str] | None = None,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    lang_col: str = "lang",
+) -> DataFrame:
+    """The columns ``keep`` (by default the id) with ``lang_pred``, ``score`` and ``bits_per_char`` for every row of ``docs``.
 
-    The languages and their samples come from the text and label of
+    The whole text is parsed. The languages and their samples come from the text and label of
     ``labelled``; the label, the id and other columns of ``docs`` play no part.
     ``score`` is the share by which the best language needs fewer bits than the
     second best, so 0 is a tie (the first language by name wins it).
@@ -174,18 +182,19 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_
     def run(batches):
         parsers = _parsers(samples.value)
         for batch in batches:
-            for start, texts in slices(batch.column(1)):
+            for start, texts in slices(batch.column(len(kept))):
                 strings = [t or "" for t in texts.to_pylist()]
                 if parsers and any(strings):
                     lang, score, bits = _predict(strings, parsers)
                 else:
                     lang, score, bits = [UNKNOWN] * len(strings), np.zeros(len(strings)), np.zeros(len(strings))
-                ids = batch.column(0).slice(start, len(strings))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(lang), pa.array(score), pa.array(bits)], names=["id", "lang_pred", "score", "bits_per_char"])
+                own = batch.slice(start, len(strings)).columns[: len(kept)]
+                yield pa.RecordBatch.from_arrays([*own, pa.array(lang, pa.string()), pa.array(score), pa.array(bits)], names=schema.names)
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, f"id {kind}, lang_pred string, score double, bits_per_char double").withColumnRenamed("id", id_col)
+    found = {"lang_pred": T.StringType(), "score": T.DoubleType(), "bits_per_char": T.DoubleType()}
+    kept = [docs.schema[c] for c in keep or [id_col] if c not in found]
+    schema = T.StructType([*kept, *(T.StructField(c, t) for c, t in found.items())])
+    return docs.select(*[f"`{f.name}`" for f in kept], F.col(text_col).alias("_text")).mapInArrow(run, schema)
 
 
 def held_out(id_col: str = "doc_id", folds: int = 5, fold: int = 0) -> Column:
