@@ -13,11 +13,10 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remarklens.llm.ngram_trie import HASH_RANGE, ContextShard, Shard, Trie, WordShard, shard_bounds, shard_of
+from remarklens.llm.ngram_trie import HASH_RANGE, ContextShard, Shard, Trie, WordShard, folder, shard_bounds, shard_of
 from remarklens.llm.words import NONSPACE_BYTES, slices, words
 from remarklens.session import scratch_path
 
@@ -84,7 +83,7 @@ class NgramModel:
     def __init__(self, spark: SparkSession, n_shards: int):
         self.spark, self.n_shards, self.levels = spark, n_shards, ()
         self.root = scratch_path(spark, "ngram-model")
-        system, path = fs.FileSystem.from_uri(self.root)
+        system, path = folder(self.root)
         system.create_dir(path, recursive=True)
 
     def _arguments(self) -> tuple:

@@ -30,15 +30,20 @@ def encoded(shares: np.ndarray) -> np.ndarray:
     return np.minimum(np.rint(-np.log10(shares) * STEPS), 65534).astype(np.uint16)
 
 
+def folder(root: str) -> tuple[fs.FileSystem, str]:
+    """The file system and the path in it of a folder that Spark names, perhaps with a single slash after ``file:``."""
+    return fs.FileSystem.from_uri(root.replace("file:/", "file:///", 1) if root.startswith("file:/") and not root.startswith("file://") else root)
+
+
 def save(root: str, name: str, array: np.ndarray) -> None:
-    system, path = fs.FileSystem.from_uri(root)
+    system, path = folder(root)
     with system.open_output_stream(f"{path}/{name}.npy") as file:
         np.save(file, array)
 
 
 def load(root: str, name: str) -> np.ndarray:
     """The array, memory-mapped if the folder is mounted here."""
-    system, path = fs.FileSystem.from_uri(root)
+    system, path = folder(root)
     if isinstance(system, fs.LocalFileSystem):
         return np.load(f"{path}/{name}.npy", mmap_mode="r").view(np.ndarray)
     with system.open_input_file(f"{path}/{name}.npy") as file:
