@@ -51,22 +51,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster the setting must name storage every executor can reach. Only
     a local-mode session without the setting gets a fresh folder of its own,
-    since there every task runs on this machine.
+    since there every task runs on this machine. Spark doesn't let a running
+    session change the setting, so that folder is kept as the context's
+    checkpoint folder.
     """
+    context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(
-                f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors"
-            )
-        root = tempfile.mkdtemp(prefix="remarklens-checkpoint-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    if not context.getCheckpointDir():
+        if not root and not context.master.startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors")
+        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="remarklens-checkpoint-"))
+    return root or context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
