@@ -47,7 +47,7 @@ _KINDS = {
 }
 _ATTRIBUTE = re.compile(r"""\b(?:class|id|role|aria-label|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _OTHER_NAME = re.compile(
-    r"(?<![a-z])(?:nav|navigation|navbar|menu|header|masthead|topbar|foot|footer|side|sidebar|aside|complementary|ad|ads|advert\w*|banner|promo\w*|sponsor\w*|"
+    r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?:nav|navigation|navbar|menu|header|masthead|topbar|foot|footer|side|sidebar|aside|complementary|ad|ads|advert\w*|banner|promo\w*|sponsor\w*|"
     r"cookies?|consent|gdpr|notice|alert|popup|modal|overlay|newsletter|subscri\w*|signup|login|search|form|social|share|sharing|related|recommend\w*|"
     r"widget|breadcrumbs?|pagination|pager|copyright|legal|toc|tags|comments?|commentlist|discussion|repl(?:y|ies)|respond|disqus|reviews?)(?![a-z])"
 )
@@ -56,11 +56,12 @@ _HIDDEN = re.compile(r"""\bhidden\b(?!\s*=\s*["']?until)|display\s*:\s*none""",
 _LABEL = re.compile(r'data-label="(\d)"')
 # Features: 16 kinds of element, 4 kinds of name, then length, link share and ending of a text block.
 _NAME, _LENGTH, _LINKS, _ENDING, _FEATURES = 16, 20, 32, 36, 38
-_EDGES = 17
+# Edges differ by the lower node's kind (16: text), and by whether it stands in something named like no article.
+_EDGES, _OUTSIDE = 34, 17
 
 
 class Tree(NamedTuple):
-    """Nodes in page order, each after its parent (-1: none). ``edges`` is a node's kind, 16 for text."""
+    """Nodes in page order, each after its parent (-1: none). ``edges`` tells which potentials join a node to its parent."""
 
     parents: list[int]
     edges: list[int]
@@ -76,7 +77,7 @@ def parse(page: str) -> Tree:
     decoded and its white space is single blanks.
     """
     tree = Tree([-1], [0], [(0,)], [], [0])
-    stack = [("", 0)]
+    stack = [("", 0, 0)]
     run: list[str] = []
     linked = link_level = 0
     in_link = False
@@ -90,7 +91,7 @@ def parse(page: str) -> Tree:
             share = linked / len(text)
             tree.texts.append((len(tree.parents), text))
             tree.parents.append(stack[-1][1])
-            tree.edges.append(16)
+            tree.edges.append(16 + stack[-1][2])
             tree.features.append((_LENGTH + min(len(text).bit_length(), 11), _LINKS + (share > 0) + (share > 0.4) + (share > 0.8), _ENDING + (text[-1] in ".!?…\"”»。")))
             tree.labels.append(tree.labels[stack[-1][1]])
         linked = 0
@@ -142,11 +143,12 @@ def parse(page: str) -> Tree:
                         break
             if name == "hr":
                 continue
-            kind, parent = _KINDS.get(name, 0), stack[-1][1]
-            stack.append((name, len(tree.parents)))
+            kind, (_, parent, outside) = _KINDS.get(name, 0), stack[-1]
+            named = _name_kind(attributes) if attributes else 0
+            stack.append((name, len(tree.parents), _OUTSIDE if named > 1 else 0 if named or kind == 1 else outside))
             tree.parents.append(parent)
-            tree.edges.append(kind)
-            tree.features.append((kind, _NAME + _name_kind(attributes)) if attributes else (kind, _NAME))
+            tree.edges.append(kind + outside)
+            tree.features.append((kind, _NAME + named))
             label = _LABEL.search(attributes) if attributes else None
             tree.labels.append(int(label[1]) if label else tree.labels[parent])
     close_block()
@@ -297,7 +299,7 @@ def train(pages: list[str]) -> Potentials:
     for tree in map(parse, pages):
         marked = [False] * len(tree.parents)
         for i, (parent, kind) in enumerate(zip(tree.parents, tree.edges)):
-            marked[i] = kind == 1 or parent >= 0 and marked[parent]
+            marked[i] = kind % _OUTSIDE == 1 or parent >= 0 and marked[parent]
         inside = [entities.escape(t) for n, t in tree.texts if (marked[n] if any(marked) else len(t) >= 100)]
         articles += [inside] if inside else []
         others += [entities.escape(t) for n, t in tree.texts if not marked[n] and len(t) < 200]

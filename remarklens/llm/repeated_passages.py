@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -81,23 +81,25 @@ def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .filter(F.col("n_words") >= min_words)
         .groupBy(*document)
         .agg(F.array_sort(F.collect_list(F.struct("begin", "end", "kept_id"))).alias("removed"))
-        .select(F.col("id").alias("_id"), F.col("version").alias("_version"), F.col("removed").alias("_removed"))
     )
-    removed = F.coalesce("_removed", F.array().cast(f"array<struct<begin:int,end:int,kept_id:{kind}>>"))
-    # What lies between the removed parts, from the end of one to the beginning of the next.
-    text = F.col(text_col)
-    size = F.size("_removed")
-    kept = F.transform(
-        F.sequence(F.lit(0), size),
-        lambda i: F.substring(
-            text,
-            F.when(i > 0, F.get("_removed", i - 1)["end"]).otherwise(0) + 1,
-            F.greatest(F.lit(0), F.when(i < size, F.get("_removed", i)["begin"]).otherwise(F.length(text)) - F.when(i > 0, F.get("_removed", i - 1)["end"]).otherwise(0)),
-        ),
-    )
-    cut = F.when(F.col("_removed").isNull(), text).otherwise(F.array_join(kept, ""))
-    joined = docs.join(passages, F.col(id_col).eqNullSafe(F.col("_id")) & (version == F.col("_version")), "left")
-    return joined.select(*[cut.alias(c) if c == text_col else F.col(c) for c in docs.columns if c != "removed"], removed.alias("removed"))
+    empty = F.array().cast(f"array<struct<begin:int,end:int,kept_id:{kind}>>")
+    text = F.col(f"docs.`{text_col}`")
+    same = F.col(f"docs.`{id_col}`").eqNullSafe(F.col("cut.id")) & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("cut.version"))
+    joined = docs.alias("docs").join(passages.alias("cut"), same, "left")
+    columns = [_without(text, F.col("cut.removed")).alias(c) if c == text_col else F.col(f"docs.`{c}`") for c in docs.columns if c != "removed"]
+    return joined.select(*columns, F.coalesce("cut.removed", empty).alias("removed"))
+
+
+def _without(text: Column, removed: Column) -> Column:
+    """What lies between the removed parts of a text, from the end of one to the beginning of the next."""
+
+    def part(i: Column) -> Column:
+        begin = F.when(i > 0, F.get(removed, i - 1)["end"]).otherwise(0)
+        end = F.when(i < F.size(removed), F.get(removed, i)["begin"]).otherwise(F.length(text))
+        return F.substring(text, begin + 1, F.greatest(F.lit(0), end - begin))
+
+    kept = F.array_join(F.transform(F.sequence(F.lit(0), F.size(removed)), part), "")
+    return F.when(removed.isNull() | text.isNull(), text).otherwise(kept)
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
