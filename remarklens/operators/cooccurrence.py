@@ -35,8 +35,9 @@ def upper_pair_counts(windows: DataFrame) -> DataFrame:
     of the window once and never more than ``size * (size + 1) / 2`` rows per
     window. The aggregation combines map-side before it shuffles.
     """
-    distinct = windows.select(F.array_sort(F.array_distinct("words")).alias("d"))
-    first = distinct.select(F.posexplode("d").alias("i", "word1"), "d")
+    distinct = windows.select(F.sort_array(F.array_distinct("words")).alias("d"))
+    # The outer generator keeps the optimizer from repeating the sort in a filter on the array's size.
+    first = distinct.select(F.posexplode_outer("d").alias("i", "word1"), "d").where(F.col("i").isNotNull())
     pairs = first.select("word1", F.explode(F.slice("d", F.col("i") + 1, F.size("d"))).alias("word2"))
     return pairs.groupBy("word1", "word2").agg(F.count(F.lit(1)).alias("n"))
 

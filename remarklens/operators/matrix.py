@@ -7,7 +7,7 @@ non-zero cells; it is never pivoted.
 from __future__ import annotations
 
 from pyspark.mllib.linalg.distributed import CoordinateMatrix, MatrixEntry
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remarklens.operators.prepare import keep_authors
@@ -118,11 +118,24 @@ def cosine_similarity_of_keys(cells: DataFrame, keys: DataFrame) -> DataFrame:
     n1 = norms.select(F.col("row_key").alias("author1"), F.col("norm").alias("norm1"))
     n2 = norms.select(F.col("row_key").alias("author2"), F.col("norm").alias("norm2"))
     joined = pairs.join(dots, ["author1", "author2"], "left").join(n1, "author1", "left").join(n2, "author2", "left")
-    denom = F.coalesce(F.col("norm1"), F.lit(0.0)) * F.coalesce(F.col("norm2"), F.lit(0.0))
-    cosine = F.when(denom == 0, F.lit(None).cast("double")).otherwise(
-        F.coalesce(F.col("dot"), F.lit(0.0)) / denom
+    return joined.select("author1", "author2", _cosine("dot", "norm1", "norm2").alias("cosine"))
+
+
+def cosine_with_author(weights: DataFrame, name: str | Column) -> DataFrame:
+    """``(author, cosine)``: how alike each other author's words are to those of the author ``name``.
+
+    ``weights (author, word, tf_idf)`` is read twice; pass a stored table. The
+    named author's words are joined to all others' and summed per author, so the
+    work grows with the table and not with the number of pairs. The cosine is NULL
+    when either author has no word of nonzero weight, and 0 when they share none.
+    """
+    own = weights.where(F.col("author") == name).select("word", F.col("tf_idf").alias("own"))
+    norm = own.select(F.sqrt(F.sum(F.col("own") * F.col("own")))).scalar()
+    others = weights.where(F.col("author") != name).join(own, "word", "left")
+    sums = others.groupBy("author").agg(
+        F.sum(F.col("tf_idf") * F.col("own")).alias("dot"), F.sqrt(F.sum(F.col("tf_idf") * F.col("tf_idf"))).alias("norm1")
     )
-    return joined.select("author1", "author2", cosine.alias("cosine"))
+    return sums.withColumn("norm2", norm).select("author", _cosine("dot", "norm1", "norm2").alias("cosine"))
 
 
 def _cosine(dot: str, norm1: str, norm2: str):

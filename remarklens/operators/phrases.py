@@ -65,3 +65,24 @@ def phrases_by_group(remarks: DataFrame, stop_lexicon: DataFrame, group_col: str
     counts = with_phrase(ngram_counts(remarks, stop_lexicon, n, (group_col,)), n)
     out = top_k_per_group(counts, [group_col], "n", ["phrase"], k)
     return out.select(group_col, "phrase", "n", F.col("rank").cast("int").alias("rank"))
+
+
+def distinctive_phrases(counts: DataFrame, group_cols, k: int = 30) -> DataFrame:
+    """``(*group_cols, phrase, n, strength, rank)``: per group, the phrases that set it apart from all others.
+
+    ``strength`` is the log-likelihood ratio of the phrase being more frequent in
+    the group than elsewhere; phrases that are not don't qualify. Strengths equal
+    to six decimals tie and go by phrase. ``counts (*group_cols, phrase, n)`` is
+    read several times; pass a stored table.
+    """
+    everything = counts.select(F.sum("n")).scalar()
+    in_group = counts.groupBy(*group_cols).agg(F.sum("n").alias("group_n"))
+    in_all = counts.groupBy("phrase").agg(F.sum("n").alias("phrase_n"))
+    joined = counts.join(in_group, list(group_cols)).join(in_all, "phrase").withColumn("all_n", everything)
+    expected = F.col("group_n") * F.col("phrase_n") / F.col("all_n")
+    elsewhere = F.col("phrase_n") - F.col("n")
+    expected_elsewhere = (F.col("all_n") - F.col("group_n")) * F.col("phrase_n") / F.col("all_n")
+    other = F.when(elsewhere > 0, elsewhere * F.ln(elsewhere / expected_elsewhere)).otherwise(0.0)
+    strong = joined.where(F.col("n") > expected).withColumn("strength", 2 * (F.col("n") * F.ln(F.col("n") / expected) + other))
+    out = top_k_per_group(strong.withColumn("_key", F.round("strength", 6)), group_cols, "_key", ["phrase"], k)
+    return out.select(*group_cols, "phrase", "n", "strength", F.col("rank").cast("int").alias("rank"))

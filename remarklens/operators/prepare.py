@@ -76,28 +76,32 @@ def prepare_remarks(activities: DataFrame, replacement: str = "") -> DataFrame:
 
 
 # A sales stage written at the start of a remark, such as 'Stage: Demo - ' or
-# 'STAGE: DEMO - ': the word after 'stage:' is the stage, any case.
-STAGE_PREFIX = r"(?i)^\s*stage\s*:\s*([a-z]+)[^a-z-]*-\s*"
+# 'STAGE:, CLOSED WON, - ': up to four words, hyphenated ones included, between
+# 'stage:' and a hyphen that is set off by white space.
+_STAGE_WORD = r"[a-z]+(?:-[a-z]+)*"
+STAGE_PREFIX = rf"(?i)^\s*stage\s*:[^a-z]*({_STAGE_WORD}(?:[^a-z-]+{_STAGE_WORD}){{0,3}})(?:[^a-z-]*\s)-(?![a-z0-9])"
 
 
 def stage_remarks(activities: DataFrame) -> DataFrame:
-    """Prepared remarks that name a sales stage, with ``stage`` and the prefix removed.
+    """All prepared remarks with their sales ``stage``, which is cut from the text.
 
-    The stage is title-cased ('Demo'), so spellings that differ only by case
-    fall together. The remark text no longer holds the prefix, so the stage
-    name does not turn into a phrase of its own.
+    The stage is title-cased ('Closed Won'), so spellings that differ only by
+    case or punctuation fall together; a remark that names none has stage ''.
+    ``text`` no longer holds the prefix, so the stage name does not turn into a
+    phrase of its own; it may be empty where nothing else was written.
     """
     complete = drop_incomplete(activities)
-    staged = complete.select(
+    name = F.regexp_extract("ActivityDescription", STAGE_PREFIX, 1)
+    named = complete.where(F.col("ActivityDescription").rlike(KEPT_CHARACTER)).select(
         "activity_id",
         "logged_at",
         F.col("User").alias("author"),
         F.col("ActivityPurpose").alias("purpose"),
         F.col("ActivityOutcome").alias("outcome"),
-        F.initcap(F.regexp_extract("ActivityDescription", STAGE_PREFIX, 1)).alias("stage"),
-        F.regexp_replace("ActivityDescription", STAGE_PREFIX, "").alias("text"),
-    ).where(F.col("stage") != "")
-    return text_length(clean_text(staged, "text"))
+        F.initcap(F.regexp_replace(name, "[^A-Za-z-]+", " ")).alias("stage"),
+        clean_remark(F.regexp_replace("ActivityDescription", STAGE_PREFIX, ""), "").alias("text"),
+    )
+    return text_length(named)
 
 
 def filter_author(df: DataFrame, name: str | Column) -> DataFrame:

@@ -43,20 +43,18 @@ def top_k(
     return out
 
 
-def top_k_with_ties(
-    df: DataFrame, metric: str, k: int, ascending: bool = False, rank_col: str | None = None
-) -> DataFrame:
-    """Rows whose rank on ``metric`` is at most ``k``; may return more than ``k``.
+def top_k_with_ties(df: DataFrame, metric: str, k: int, ascending: bool = False) -> DataFrame:
+    """Rows with fewer than ``k`` strictly better ones; may return more than ``k``.
 
-    The rank is 1 plus the number of rows with a strictly better value,
-    comparing values rounded to :data:`TIE_DECIMALS` places.
+    Values are compared rounded to :data:`TIE_DECIMALS` places; rows without a
+    value are left out. The ``k``-th best value is found first, and a filter then
+    keeps every row that is at least as good, so tied rows stay where they are
+    however many there are. ``df`` is read twice; pass a stored table.
     """
     key = F.round(F.col(metric), TIE_DECIMALS)
-    w = Window.orderBy(key.asc() if ascending else key.desc())
-    ranked = df.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") <= k)
-    if rank_col:
-        return ranked.withColumnRenamed("_rank", rank_col)
-    return ranked.drop("_rank")
+    best = df.where(key.isNotNull()).select(key.alias("key")).orderBy(F.col("key").asc() if ascending else F.col("key").desc()).limit(k)
+    last = best.select(F.max("key") if ascending else F.min("key")).scalar()
+    return df.where(key <= last if ascending else key >= last)
 
 
 def top_k_per_group(
@@ -68,12 +66,12 @@ def top_k_per_group(
 
 
 def chart_series(df: DataFrame, label: str, value: str) -> DataFrame:
-    """Data behind a bar chart of an already limited result.
+    """Data behind a bar chart of an already limited result, values equal to TIE_DECIMALS places in order of label.
 
     ``(label, value, display_order, annotation, is_positive)``: order 1 is the
     largest value, the annotation is the value in parentheses.
     """
-    w = Window.orderBy(F.col(value).desc(), F.col(label).asc())
+    w = Window.orderBy(F.round(F.col(value).cast("double"), TIE_DECIMALS).desc(), F.col(label).asc())
     return df.select(
         F.col(label).alias("label"),
         F.col(value).alias("value"),

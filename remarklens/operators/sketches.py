@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remarklens.operators.ranking import top_k
+from remarklens.sources.tables import staged
 
 _SUMMARY_SCHEMA = "phrase string, c long, d long"
 
@@ -64,12 +65,15 @@ def approx_phrase_counts(grams: DataFrame, n: int, epsilon: float = 0.001, names
     """``(phrase, n_est)`` upper estimates for every phrase kept by a summary.
 
     Each partition also names up to ``names`` phrases it saw even when their
-    counters were dropped, so a top-``names`` report is never short.
+    counters were dropped, so a top-``names`` report is never short. Where no
+    phrase stands out, such fillers make up the report; their estimates keep the
+    same bounds. The summaries are stored, a few thousand rows, so the phrases
+    are read once and counters and correction belong together.
     """
     capacity = max(1, math.ceil(1.0 / epsilon))
     words = [f"word{i}" for i in range(1, n + 1)]
     phrases = grams.select(F.concat_ws(" ", *words).alias("phrase"))
-    summaries = phrases.mapInPandas(_summarise(capacity, names), _SUMMARY_SCHEMA)
+    summaries = staged(phrases.mapInPandas(_summarise(capacity, names), _SUMMARY_SCHEMA), "phrase-summaries")
     merged = summaries.groupBy("phrase").agg(F.sum("c").alias("c"), F.sum("d").alias("d"))
     slack = merged.where(F.col("phrase").isNull()).select(F.sum("d")).scalar()
     return merged.where(F.col("phrase").isNotNull()).select(

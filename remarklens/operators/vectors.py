@@ -83,8 +83,12 @@ class WordMatrix:
         ri = self.index.select(F.col("word").alias("r"), F.col("idx").alias("i"))
         ci = self.index.select(F.col("word").alias("c"), F.col("idx").alias("j"))
         entries = stored.join(ri, "r").join(ci, "c").where(F.col("v") != 0)
-        self.rows = entries.groupBy("i").agg(F.array_sort(F.collect_list(F.struct("j", "v"))).alias("cells"))
+        cells = entries.groupBy("i").agg(F.array_sort(F.collect_list(F.struct("j", "v"))).alias("cells"))
+        # A word whose cells are all 0 is a row of the matrix too.
+        empty = F.array().cast("array<struct<j:bigint,v:double>>")
+        self.rows = self.index.select(F.col("idx").alias("i")).join(cells, "i", "left").select("i", F.coalesce("cells", empty).alias("cells"))
         self.spark: SparkSession = spark
+        self.held = [self.index]
 
     def indexed_rows(self) -> DataFrame:
         """``(index, vector)`` rows, persisted so that every solver iteration reads them from memory.
@@ -105,8 +109,15 @@ class WordMatrix:
         rows = self.spark.createDataFrame(self.rows.rdd.map(to_row), schema).repartition(parts)
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         rows.count()
+        self.held.append(rows)
         return rows
 
+    def release(self) -> None:
+        """Give up the cached tables; results that still depend on them must be stored before."""
+        for table in self.held:
+            table.unpersist()
+        self.held.clear()
+
     def svd(self, k: int, compute_u: bool):
         rank = min(k, self.size)
         if rank == 0:
@@ -125,6 +136,7 @@ def singular_values(cells: DataFrame, k: int = DEFAULT_RANK, **cols) -> DataFram
     """``(component, singular_value)``: the ``k`` largest singular values, descending."""
     wm = WordMatrix(cells, **cols)
     result, _ = wm.svd(k, compute_u=False)
+    wm.release()
     return _singular_value_rows(wm.spark, result)
 
 
@@ -141,13 +153,15 @@ def decompose(cells: DataFrame, k: int = DEFAULT_RANK, **cols) -> tuple[DataFram
     result, _ = wm.svd(k, compute_u=True)
     values = _singular_value_rows(wm.spark, result)
     if result is None:
+        wm.release()
         return values, wm.spark.createDataFrame([], "word string, vector array<double>")
     n_comp = len(result.s.toArray())
     u = wm.spark.createDataFrame(
         result.U.rows.map(lambda r: (int(r.index), [float(x) for x in r.vector.toArray()])),
         "idx long, u array<double>",
     )
-    u = u.join(wm.index, "idx").select("word", "u").persist(StorageLevel.MEMORY_AND_DISK)
+    u = staged(u.join(wm.index, "idx").select("word", "u"), "left-vectors")
+    wm.release()
     entries = u.select("word", F.posexplode("u").alias("j", "x"))
     pivots = entries.groupBy("j").agg(F.min_by("x", F.struct(-F.abs("x"), F.col("word"))).alias("x"))
     signs = [1.0] * n_comp

@@ -92,3 +92,14 @@ def approx_distinct_words_by_author(tokens: DataFrame, rsd: float = APPROX_DISTI
         "n_tokens",
         F.least(F.col("_est"), F.col("n_tokens")).cast("double").alias("distinct_words"),
     )
+
+
+def cloud_weights_by_tag(counts: DataFrame, min_freq: int = 3) -> DataFrame:
+    """``(pos, word, n, weight)``: one word cloud per tag, each word's size relative to the tag's largest.
+
+    ``counts`` is ``(pos, word, n)``, already cut to the words to show. Words seen
+    fewer than ``min_freq`` times are dropped unless all of the tag's words are.
+    """
+    largest = F.max("n").over(Window.partitionBy("pos"))
+    sized = counts.withColumn("_max", largest).where((F.col("n") >= min_freq) | (F.col("_max") < min_freq))
+    return sized.select("pos", "word", "n", (F.col("n") / F.col("_max")).alias("weight"))

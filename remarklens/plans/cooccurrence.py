@@ -8,6 +8,7 @@ from remarklens.operators import cooccurrence as C
 from remarklens.operators import tokens as T
 from remarklens.operators import vectors as V
 from remarklens.operators.matrix import matrix_shape
+from remarklens.operators.neighbours import related_words as nearest_words
 from remarklens.plans import common
 from remarklens.plans.sql import BASE, WINDOWS, with_ctes
 
@@ -125,3 +126,8 @@ def word_vectors(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     values, vectors = V.decompose(pmi, SVD_RANK, stored=True)
     common.store(values, out, "singular_values")
     return common.store(vectors, out, "word_vectors")
+
+
+def related_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every word with a word vector, the ten words used most alike."""
+    return nearest_words(word_vectors(spark, tables_dir), 10)

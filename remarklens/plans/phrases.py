@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from remarklens.operators import graph as G
 from remarklens.operators import phrases as Ph
+from remarklens.operators.labels import suggest_labels
+from remarklens.operators.prepare import stage_remarks
 from remarklens.operators.sketches import approx_top_phrases
-from remarklens.operators.prepare import STAGE_PREFIX, stage_remarks
 from remarklens.plans import common
 from remarklens.plans.sql import BASE, BIGRAMS, COMPLETE, with_ctes
 from remarklens.sources.tables import read_activities
@@ -130,37 +131,77 @@ PHRASES_BY_OUTCOME_SQL = _phrases_by_sql("outcome")
 
 
 def phrases_by_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stage-wise phrases: per sales stage named at the start of a remark, its 30 most frequent phrases."""
+    """Stage-wise phrases: per sales stage named at the start of a remark, its 30 most frequent phrases.
+
+    Remarks that name no stage are a group of their own, with stage ''.
+    """
     staged = stage_remarks(read_activities(spark, tables_dir))
     return Ph.phrases_by_group(staged, common.lexicon(spark, tables_dir, "stop"), "stage", 30)
 
 
-PHRASES_BY_STAGE_SQL = f"""
-WITH staged AS (
-  SELECT upper(left(st, 1)) || lower(substr(st, 2)) AS stage,
-         regexp_replace(regexp_replace(ActivityDescription, '{STAGE_PREFIX}', ''), '[^A-Za-z ]', '', 'g') AS text
-  FROM (SELECT *, regexp_extract(ActivityDescription, '{STAGE_PREFIX}', 1) AS st FROM activities WHERE {COMPLETE})
-  WHERE st <> ''
+# The stage is what stands between 'stage:' and the first hyphen after white space, if it is one to four words.
+_STAGES = f"""
+heads AS (
+  SELECT activity_id, logged_at, ActivityOutcome AS outcome, ActivityDescription AS d,
+         regexp_extract_all(regexp_extract(ActivityDescription, '(?is)^\\s*stage\\s*:(.*?)\\s-(?:[^a-z0-9]|$)', 1), '(?i)[a-z]+(?:-[a-z]+)*') AS w
+  FROM activities WHERE {COMPLETE} AND regexp_matches(ActivityDescription, '[A-Za-z ]')
 ),
-arr AS (
-  SELECT stage, regexp_extract_all(lower(text), '[a-z]+') AS t FROM staged WHERE text <> ''
+stages AS (
+  SELECT activity_id, logged_at, outcome,
+         CASE WHEN len(w) BETWEEN 1 AND 4 THEN array_to_string(list_transform(w, lambda x: upper(x[1]) || lower(x[2:])), ' ') ELSE '' END AS stage,
+         CASE WHEN len(w) BETWEEN 1 AND 4 THEN regexp_replace(d, '(?is)^\\s*stage\\s*:.*?\\s-', '') ELSE d END AS rest
+  FROM heads
 ),
-pairs AS (
-  SELECT stage, t[s] AS word1, t[s + 1] AS word2
-  FROM (SELECT stage, t, unnest(range(1, array_length(t))) AS s FROM arr)
+stage_tokens AS (
+  SELECT activity_id, logged_at, outcome, stage, regexp_extract_all(lower(regexp_replace(rest, '[^A-Za-z ]', '', 'g')), '[a-z]+') AS t FROM stages
 ),
-stop AS (
+stage_stop AS (
   SELECT DISTINCT word FROM stop_lexicon WHERE word IS NOT NULL
 ),
-counts AS (
-  SELECT stage, word1 || ' ' || word2 AS phrase, count(*) AS n FROM pairs
-  WHERE word1 NOT IN (SELECT word FROM stop) AND word2 NOT IN (SELECT word FROM stop)
-  GROUP BY stage, phrase
+stage_phrases AS (
+  SELECT stage, outcome, t[s] || ' ' || t[s + 1] AS phrase
+  FROM (SELECT stage, outcome, t, unnest(range(1, array_length(t))) AS s FROM stage_tokens)
+  WHERE t[s] NOT IN (SELECT word FROM stage_stop) AND t[s + 1] NOT IN (SELECT word FROM stage_stop)
+)"""
+
+PHRASES_BY_STAGE_SQL = with_ctes(
+    _STAGES,
+    query="""SELECT stage, phrase, n, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT stage, phrase, count(*) AS n, row_number() OVER (PARTITION BY stage ORDER BY count(*) DESC, phrase) AS rank
+  FROM stage_phrases GROUP BY stage, phrase)
+WHERE rank <= 30""",
+)
+
+
+def stage_status_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each sales stage and outcome, the 30 phrases that set its remarks apart from all others."""
+    groups = ("stage", "outcome")
+    named = stage_remarks(read_activities(spark, tables_dir))
+    counts = Ph.ngram_counts(named, common.lexicon(spark, tables_dir, "stop"), 2, groups)
+    return Ph.distinctive_phrases(common.checkpointed(Ph.with_phrase(counts, 2)), groups, 30)
+
+
+STAGE_STATUS_PHRASES_SQL = with_ctes(
+    _STAGES,
+    """counts AS (SELECT stage, outcome, phrase, count(*) AS a FROM stage_phrases GROUP BY ALL),
+totals AS (
+  SELECT *, sum(a) OVER (PARTITION BY stage, outcome) AS c, sum(a) OVER (PARTITION BY phrase) AS t, sum(a) OVER () AS m FROM counts
+),
+strengths AS (
+  SELECT stage, outcome, phrase, a AS n,
+         2 * (a * ln(a / (c * t / m)) + CASE WHEN t > a THEN (t - a) * ln((t - a) / ((m - c) * t / m)) ELSE 0 END) AS strength
+  FROM totals WHERE a > c * t / m
+)""",
+    query="""SELECT stage, outcome, phrase, n, strength, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY stage, outcome ORDER BY round(strength, 6) DESC, phrase) AS rank FROM strengths)
+WHERE rank <= 30""",
 )
-SELECT stage, phrase, n, CAST(rank AS INTEGER) AS rank FROM (
-  SELECT stage, phrase, n, row_number() OVER (PARTITION BY stage ORDER BY n DESC, phrase) AS rank FROM counts)
-WHERE rank <= 30
-"""
+
+
+def suggest_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every remark that names no sales stage, the stage its words fit best."""
+    named = stage_remarks(read_activities(spark, tables_dir)).select("activity_id", "logged_at", "stage", "text")
+    return suggest_labels(common.checkpointed(named), "stage")
 
 
 def approx_top_bigrams(spark: SparkSession, tables_dir: str) -> DataFrame:

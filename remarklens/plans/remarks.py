@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from remarklens.operators import authors as A
 from remarklens.operators import prepare as P
@@ -120,8 +121,15 @@ TOKENIZE_REMARKS_SQL = with_ctes(BASE, query="SELECT activity_id, logged_at, aut
 
 
 def first_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The first six token rows in source order."""
-    toks = common.tokens(spark, tables_dir, keep=("activity_id", "logged_at"))
+    """The first six token rows in source order.
+
+    They stand in the six earliest remarks that hold a letter, or in remarks that
+    tie with the sixth, so only those are tokenised.
+    """
+    place = F.struct("logged_at", "activity_id")
+    lettered = common.remarks(spark, tables_dir).where(F.col("text").rlike("[A-Za-z]"))
+    last = lettered.select(place.alias("place")).orderBy("place").limit(6).select(F.max("place")).scalar()
+    toks = T.tokenize(lettered.where(place <= last), keep=("activity_id", "logged_at"))
     return first_rows(toks, ["logged_at", "activity_id", "position"], 6).select(
         "activity_id", "logged_at", "position", "word"
     )

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from remarklens.operators import prepare as P
 from remarklens.operators import sentiment as S
+from remarklens.operators.ranking import chart_series
 from remarklens.operators.tokens import tokenize
 from remarklens.operators.weights import term_counts
 from remarklens.plans import common
@@ -60,9 +62,22 @@ AUTHOR_SENTIMENT_REPORT_SQL = with_ctes(
 )
 
 
+def sentiment_charts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data behind two bar charts: the most positive authors, and valence words by contribution."""
+    counts = common.checkpointed(_counts(common.remarks(spark, tables_dir)))
+    valence = _valence(spark, tables_dir)
+    bars = {
+        "authors": chart_series(S.author_sentiment(counts, valence, 10), "author", "score"),
+        "words": chart_series(S.word_contributions(counts, valence, 30), "word", "contribution"),
+    }
+    both = [d.select(F.lit(c).alias("chart"), "label", F.col("value").cast("double").alias("value"), "display_order", "is_positive") for c, d in bars.items()]
+    return both[0].unionAll(both[1])
+
+
 def least_positive_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten authors with the lowest mean valence, ties kept."""
-    return S.author_sentiment(_counts(common.remarks(spark, tables_dir)), _valence(spark, tables_dir), 10, ascending=True)
+    counts = common.checkpointed(_counts(common.remarks(spark, tables_dir)))
+    return S.author_sentiment(counts, _valence(spark, tables_dir), 10, ascending=True)
 
 
 LEAST_POSITIVE_AUTHORS_SQL = with_ctes(
@@ -92,6 +107,12 @@ def word_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 WORD_CONTRIBUTIONS_SQL = _contributions_sql(False)
 
+SENTIMENT_CHARTS_SQL = f"""
+SELECT chart, label, value, CAST(row_number() OVER (PARTITION BY chart ORDER BY round(value, 12) DESC, label) AS INTEGER) AS display_order,
+       value > 0 AS is_positive
+FROM (SELECT 'authors' AS chart, author AS label, CAST(score AS DOUBLE) AS value FROM ({AUTHOR_SENTIMENT_REPORT_SQL})
+      UNION ALL SELECT 'words', word, CAST(contribution AS DOUBLE) FROM ({WORD_CONTRIBUTIONS_SQL}))"""
+
 
 def word_contributions_weighted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valence words by score times occurrences; top 30 by absolute value."""

@@ -101,7 +101,7 @@ DOCUMENT_TERM_MATRIX_SQL = with_ctes(BASE, WEIGHTS, query="SELECT row_key, col_k
 def matrix_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A dense 10 by 5 block of the document-term matrix by leading position."""
     weights, top = _tf_idf_and_top(spark, tables_dir)
-    return M.matrix_slice(M.document_term_matrix(weights, top), 10, 5)
+    return M.matrix_slice(common.checkpointed(M.document_term_matrix(weights, top)), 10, 5)
 
 
 MATRIX_SLICE_SQL = with_ctes(
@@ -160,6 +160,30 @@ LEFT JOIN (SELECT row_key, sqrt(sum(value * value)) AS norm FROM dtm GROUP BY ro
 )
 
 
+def similar_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How closely every other author's vocabulary resembles that of the most active one."""
+    prepared = common.remarks(spark, tables_dir)
+    counts = common.checkpointed(Wt.term_counts(tokenize(prepared, keep=("author",))))
+    weights = common.checkpointed(Wt.tf_idf(Wt.with_totals(counts)).select("author", "word", "tf_idf"))
+    top = common.checkpointed(top_authors(prepared, 1))
+    return M.cosine_with_author(weights, top.select("author").scalar())
+
+
+SIMILAR_AUTHORS_SQL = with_ctes(
+    BASE,
+    WEIGHTS,
+    """norms AS (SELECT author, sqrt(sum(tf_idf * tf_idf)) AS norm FROM tf_idf GROUP BY author),
+dots AS (
+  SELECT a.author, sum(a.tf_idf * b.tf_idf) AS dot
+  FROM tf_idf a JOIN tf_idf b ON a.word = b.word AND b.author = (SELECT author FROM top_author)
+  GROUP BY a.author
+)""",
+    query="""SELECT n.author, CASE WHEN n.norm * m.norm = 0 THEN NULL ELSE coalesce(d.dot, 0) / (n.norm * m.norm) END AS cosine
+FROM norms n JOIN norms m ON m.author = (SELECT author FROM top_author) LEFT JOIN dots d ON d.author = n.author
+WHERE n.author <> m.author""",
+)
+
+
 def author_similarity_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cosine similarity of the tf-idf vectors of every pair of authors, zero pairs included.
 

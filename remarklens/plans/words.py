@@ -113,6 +113,17 @@ WHERE r <= 50""",
 )
 
 
+def parts_of_speech_word_clouds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data behind the word clouds of adjectives and verbs: the words of each tag with their relative sizes."""
+    return W.cloud_weights_by_tag(common.checkpointed(parts_of_speech_words(spark, tables_dir)))
+
+
+PARTS_OF_SPEECH_WORD_CLOUDS_SQL = f"""
+SELECT pos, word, n, n / top AS weight
+FROM (SELECT *, max(n) OVER (PARTITION BY pos) AS top FROM ({PARTS_OF_SPEECH_WORDS_SQL}))
+WHERE n >= 3 OR top < 3"""
+
+
 def emotion_words_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For trust, anger, joy and disgust, every non-stop word carrying it, with counts."""
     counts = W.content_word_counts(common.remarks(spark, tables_dir), common.lexicon(spark, tables_dir, "stop"))

@@ -14,7 +14,6 @@ from remarklens.sources.tables import (
     read_activities,
     read_activities_csv,
     read_table,
-    spread,
     table_path,
     write_table,
 )
@@ -30,7 +29,6 @@ __all__ = [
     "read_activities_csv",
     "read_lexicon",
     "read_table",
-    "spread",
     "stop_set",
     "table_path",
     "write_table",

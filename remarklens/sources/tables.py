@@ -25,6 +25,8 @@ CRM_COLUMNS = (
     "ActivityDirectionName",
 )
 
+SPREAD_CONF = "spark.remarklens.spreadActivities"
+
 ACTIVITY_SCHEMA = T.StructType(
     [T.StructField("activity_id", T.LongType(), True)]
     + [T.StructField(c, T.StringType(), True) for c in CRM_COLUMNS]
@@ -47,23 +49,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over at least ``min_partitions`` tasks.
+def read_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored activities table.
 
-    A scan of a few large Parquet row groups yields fewer tasks than the
-    cluster has cores, which leaves the text work on a handful of threads.
-    Large inputs already scan into many partitions and pass through unchanged,
-    so this never adds a shuffle at scale.
+    A small table stored as a single Parquet row group is scanned by one task,
+    which leaves all text work to one core. A session can set
+    :data:`SPREAD_CONF` to a number of tasks over which the rows are then dealt.
+    By default they stay where they are scanned, as a large table needs no
+    shuffle for this.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
-def read_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored activities table, spread over the cluster's cores."""
-    return spread(read_table(spark, tables_dir, "activities"))
+    activities = read_table(spark, tables_dir, "activities")
+    tasks = int(spark.conf.get(SPREAD_CONF, "0"))
+    return activities.repartition(tasks) if tasks else activities
 
 
 def read_activities_csv(

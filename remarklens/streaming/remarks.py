@@ -11,7 +11,9 @@ checkpoint, and every sink is idempotent per micro-batch.
   per content word pair in the state store and writes, each batch, the
   updated keys under ``batch=<id>``; rewriting a batch replaces its folder.
   :func:`read_running_counts` returns the current counts: counts only grow,
-  so a key's current value is the largest one written for it.
+  so a key's current value is the largest one written for it. Every
+  :data:`SNAPSHOT_BATCHES` batches all counts so far are written as a snapshot,
+  so that a read takes one snapshot and the few batches after it.
 
 Running counts hold one state row per key, without expiry. For large key
 spaces use the RocksDB state store provider
@@ -30,6 +32,8 @@ from remarklens.sources.tables import ACTIVITY_SCHEMA
 
 REMARK_COLUMNS = ("activity_id", "author", "purpose", "outcome", "text", "len")
 
+SNAPSHOT_BATCHES = 50
+
 COUNT_KEYS = {
     "authors": ("author",),
     "terms": ("author", "word"),
@@ -87,13 +91,34 @@ def running_counts(activities: DataFrame, kind: str, stop_lexicon: DataFrame | N
     return rows.groupBy(*COUNT_KEYS[kind]).agg(F.count(F.lit(1)).alias("n"))
 
 
-def _write_updates(output_path: str):
+def _write_updates(output_path: str, kind: str, snapshot_batches: int):
+    """Each batch replaces its own folders, so a batch that is run again after a restart changes nothing."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output_path}/batch={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{output_path}/updates/batch={batch_id}")
+        if batch_id % snapshot_batches == 0:
+            spark = batch.sparkSession
+            counts = _latest(spark, output_path, kind, batch_id) if batch_id else batch
+            counts.write.mode("overwrite").parquet(f"{output_path}/snapshots/upto={batch_id}")
 
     return write
 
 
+def _latest(spark: SparkSession, output_path: str, kind: str, before: int | None = None) -> DataFrame:
+    """The newest snapshot (of those older than batch ``before``) with the updates after it."""
+    keys = COUNT_KEYS[kind]
+    snapshots = spark.read.parquet(f"{output_path}/snapshots")
+    if before is not None:
+        snapshots = snapshots.where(F.col("upto") < before)
+    # Only the folder names are read for this.
+    newest = snapshots.select(F.max("upto")).first()[0]
+    updates = spark.read.parquet(f"{output_path}/updates").where(F.col("batch") > (-1 if newest is None else newest))
+    rows = updates.select(*keys, "n")
+    if newest is not None:
+        rows = snapshots.where(F.col("upto") == newest).select(*keys, "n").unionAll(rows)
+    return rows.groupBy(*keys).agg(F.max("n").alias("n"))
+
+
 def start_running_counts(
     activities: DataFrame,
     kind: str,
@@ -102,19 +127,18 @@ def start_running_counts(
     stop_lexicon: DataFrame | None = None,
     available_now: bool = True,
     interval: str | None = None,
+    snapshot_batches: int = SNAPSHOT_BATCHES,
 ) -> StreamingQuery:
     """Keep running counts of ``kind`` ('authors', 'terms' or 'bigrams') up to date."""
     counts = running_counts(activities, kind, stop_lexicon)
     writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(_write_updates(output_path))
+        .foreachBatch(_write_updates(output_path, kind, snapshot_batches))
     )
     return _trigger(writer, available_now, interval).start()
 
 
 def read_running_counts(spark: SparkSession, output_path: str, kind: str) -> DataFrame:
     """The current counts written by :func:`start_running_counts`."""
-    keys = COUNT_KEYS[kind]
-    updates = spark.read.parquet(output_path)
-    return updates.groupBy(*keys).agg(F.max("n").alias("n"))
+    return _latest(spark, output_path, kind)

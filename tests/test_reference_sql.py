@@ -49,6 +49,10 @@ JOBS = {
     "phrases_by_purpose": (Ph.phrases_by_purpose, Ph.PHRASES_BY_PURPOSE_SQL),
     "phrases_by_outcome": (Ph.phrases_by_outcome, Ph.PHRASES_BY_OUTCOME_SQL),
     "phrases_by_stage": (Ph.phrases_by_stage, Ph.PHRASES_BY_STAGE_SQL),
+    "stage_status_phrases": (Ph.stage_status_phrases, Ph.STAGE_STATUS_PHRASES_SQL),
+    "sentiment_charts": (Se.sentiment_charts, Se.SENTIMENT_CHARTS_SQL),
+    "parts_of_speech_word_clouds": (Wo.parts_of_speech_word_clouds, Wo.PARTS_OF_SPEECH_WORD_CLOUDS_SQL),
+    "similar_authors": (We.similar_authors, We.SIMILAR_AUTHORS_SQL),
     "term_counts": (We.term_counts, We.TERM_COUNTS_SQL),
     "with_author_totals": (We.with_author_totals, We.WITH_AUTHOR_TOTALS_SQL),
     "tf_idf": (We.tf_idf, We.TF_IDF_SQL),

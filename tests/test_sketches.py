@@ -88,8 +88,21 @@ def test_approx_distinct_words(spark, data_root):
 
 def test_stage_prefix(spark):
     base = ("acct", "Call", None, "Open", "East", "Sales", "rep_a", "Out")
-    texts = ["Stage: Demo - good demo", "STAGE: DEMO - good price", "Stage: Proposal, - sent", "no stage here"]
+    want = {
+        "Stage: Demo - good demo": ("Demo", "good demo"),
+        "STAGE: DEMO - good price": ("Demo", "good price"),
+        "Stage: Proposal, - sent": ("Proposal", "sent"),
+        "Stage:, Demo - shown": ("Demo", "shown"),
+        "Stage: Closed Won - signed": ("Closed Won", "signed"),
+        "Stage: Follow-up - called": ("Follow-up", "called"),
+        "Stage:\r\nRecovery\n- paid": ("Recovery", "paid"),
+        "Stage: Support -, on site": ("Support", "on site"),
+        "Stage: - nothing named": ("", "Stage  nothing named"),
+        "Stage: Demo": ("", "Stage Demo"),
+        "no stage here": ("", "no stage here"),
+    }
+    texts = list(want)
     rows = [base[:2] + (t,) + base[3:] for t in texts]
     staged = P.stage_remarks(activity_frame(spark, rows))
-    got = sorted((r["stage"], r["text"]) for r in staged.collect())
-    assert got == [("Demo", "good demo"), ("Demo", "good price"), ("Proposal", "sent")]
+    got = sorted((r["stage"], r["text"].strip()) for r in staged.collect())
+    assert got == sorted(want.values())

@@ -63,6 +63,17 @@ def test_running_term_counts(spark, scratch):
     assert got == want
 
 
+def test_running_author_counts_over_snapshots(spark, scratch):
+    """With a snapshot every second batch, a restart between two snapshots counts nothing twice."""
+
+    def start(stream, out, chk):
+        return S.start_running_counts(stream, "authors", out, chk, snapshot_batches=2)
+
+    out = _run(spark, scratch, start)
+    assert sorted(os.listdir(f"{out}/snapshots"))[-1] == "upto=2"
+    assert {r["author"]: r["n"] for r in S.read_running_counts(spark, out, "authors").collect()} == {"rep_a": 5, "rep_b": 2, "rep_ab": 1}
+
+
 def test_running_bigram_counts(spark, scratch, f1_stop):
     def start(stream, out, chk):
         return S.start_running_counts(stream, "bigrams", out, chk, stop_lexicon=f1_stop)
