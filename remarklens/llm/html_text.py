@@ -44,7 +44,7 @@ _KINDS = {
     "article": 1, "main": 1, "nav": 2, "menu": 2, "header": 3, "footer": 4, "aside": 5, "dialog": 5, "form": 6, "fieldset": 6,
     "p": 7, "blockquote": 7, "pre": 7, "h1": 8, "h2": 9, "h3": 9, "h4": 9, "h5": 9, "h6": 9, "ul": 10, "ol": 10, "dl": 10,
     "li": 11, "dt": 11, "dd": 11, "table": 12, "tbody": 12, "thead": 12, "tr": 12, "td": 12, "th": 12, "figure": 13, "figcaption": 13, "address": 13,
-}
+}
 _ATTRIBUTE = re.compile(r"""\b(?:class|id|role|aria-label|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _OTHER_NAME = re.compile(
     r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?:nav|navigation|navbar|menu|header|masthead|topbar|foot|footer|side|sidebar|aside|complementary|ad|ads|advert\w*|banner|promo\w*|sponsor\w*|"
@@ -231,7 +231,7 @@ class _Layouts:
     OTHER = {
         "nav": ("nav", "menu"), "header": ("site-header", "top"), "footer": ("footer", "bottom"), "aside": ("sidebar", "related"),
         "form": ("newsletter-form", "search"), "div": ("ad", "cookie-notice", "comments", "share", "promo"),
-    }
+    }
 
     def __init__(self, articles: list[list[str]], others: list[str]):
         self.random = random.Random(7)

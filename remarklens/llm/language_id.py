@@ -169,8 +169,9 @@ def identify_languages(
 ) -> DataFrame:
     """The columns ``keep`` (by default the id) with ``lang_pred``, ``score`` and ``bits_per_char`` for every row of ``docs``.
 
-    The whole text is parsed. The languages and their samples come from the text and label of
-    ``labelled``; the label, the id and other columns of ``docs`` play no part.
+    The whole text is parsed. The languages and their samples come from the text
+    and label of ``labelled``; the label, id and other columns of ``docs`` play no
+    part in what is predicted.
     ``score`` is the share by which the best language needs fewer bits than the
     second best, so 0 is a tie (the first language by name wins it).
     ``bits_per_char`` tells how well the text fits the best language at all. A

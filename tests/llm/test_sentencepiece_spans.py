@@ -15,7 +15,7 @@ from remarklens.llm.sentencepiece_spans import CharacterMap, SpanEncoder, encode
 TEXTS = [
     "", " ", "   ", "a ", " a", "  two  blanks  ", "line\nbreaks \n and\ttabs", "x" * 3000, "é 日本語 \U0001f600",
     "a▁b ▁", "<s> is no control token </s>", "nul\x00byte", "Plain words, and more of them.", "a b " * 2000,
-]
+]
 
 
 @pytest.fixture(scope="module")
