@@ -58,7 +58,7 @@ def test_related_words(spark):
     found = related_words(spark.createDataFrame(rows, "word string, vector array<double>"), 2).collect()
     assert {(r["word"], r["rank"]): r["related_word"] for r in found} == {
         ("a", 1): "b", ("a", 2): "c", ("b", 1): "a", ("b", 2): "c", ("c", 1): "b", ("c", 2): "a", ("d", 1): "c", ("d", 2): "b",
-    }
+    }
     assert next(r["similarity"] for r in found if r["word"] == "a") == pytest.approx(math.cos(math.radians(10)), abs=0.1)
 
 
