@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -64,6 +65,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root or context.getCheckpointDir()
 
 
+def let_workers_import(spark: SparkSession) -> None:
+    """Name the folder that holds this package to the session's Python workers.
+
+    Functions that run in tasks are found by name there. Where executors have the
+    package installed, or don't see this folder, the extra entry does no harm.
+    """
+    environment = spark.sparkContext.environment
+    folder = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    paths = [p for p in environment.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if folder not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, folder])
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the checkpoint folder for a job's own output."""
     root = checkpoint_root(spark).rstrip("/")
