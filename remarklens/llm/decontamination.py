@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remarklens.llm.words import Words, slices, words
+from remarklens.session import let_workers_import
 from remarklens.sources.tables import staged
 
 WINDOW = 10
@@ -171,6 +172,7 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
 
 def _search_part(docs: DataFrame, tests: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    let_workers_import(docs.sparkSession)
     items = sorted((r["item_id"], r["text"]) for r in tests.collect())
     sent = docs.sparkSession.sparkContext.broadcast(TestSuffixes.of([i for i, _ in items], [t for _, t in items]))
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from remarklens.llm.words import mix, slices, words
+from remarklens.session import let_workers_import
 from remarklens.sources.tables import staged
 
 BITS = 64
@@ -75,6 +76,7 @@ def edit_sensitivity(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Texts are dealt by id ranges, so that neighbours meet in one task. Only the
     first and last text of each range are looked at again, once per range.
     """
+    let_workers_import(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     ordered = rows.repartitionByRange(F.desc("id")).sortWithinPartitions(F.desc("id"), "text").withColumn("range", F.spark_partition_id())
 

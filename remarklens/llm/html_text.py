@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from remarklens.llm.words import slices
+from remarklens.session import let_workers_import
 
 SAMPLE_PAGES = 200
 LABELLED_PAGES = 1500
@@ -317,6 +318,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", html_col: str =
     and repeated rows stay. The model is trained on the text of SAMPLE_PAGES
     pages, chosen by a hash of their ids.
     """
+    let_workers_import(pages.sparkSession)
     ids = pages.select(F.col(id_col).alias("id")).filter("id IS NOT NULL").orderBy(F.xxhash64("id"), "id").limit(SAMPLE_PAGES)
     named = pages.select(F.col(id_col).alias("id"), F.col(html_col).alias("html"))
     sample = named.join(F.broadcast(ids.distinct()), "id").filter("html IS NOT NULL").orderBy(F.xxhash64("id"), "html").limit(SAMPLE_PAGES).collect()

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from remarklens.llm.components import connected_groups
 from remarklens.llm.words import mix, slices, words
+from remarklens.session import let_workers_import
 from remarklens.sources.tables import staged
 
 SHINGLE_WORDS = 5
@@ -182,6 +183,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     texts are cut into blocks, and every pair of blocks is compared in a step of
     bounded size, so no pairs are written out and no task holds a whole cluster.
     """
+    let_workers_import(docs.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("digest"))
     kind = docs.schema[id_col].dataType.simpleString()

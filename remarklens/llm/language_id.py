@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from remarklens.llm.words import slices
+from remarklens.session import let_workers_import
 
 SAMPLE_ROWS = 96
 SAMPLE_CHARS = 600
@@ -178,6 +179,7 @@ def identify_languages(
     text that is null or has no letter is ``und`` with score 0, and so is every
     text if there is no labelled row.
     """
+    let_workers_import(docs.sparkSession)
     samples = docs.sparkSession.sparkContext.broadcast(sample_languages(labelled, id_col, text_col, lang_col))
 
     def run(batches):

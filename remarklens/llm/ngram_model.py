@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from remarklens.llm.ngram_trie import HASH_RANGE, ContextShard, Shard, Trie, WordShard, shard_bounds, shard_of
 from remarklens.llm.words import NONSPACE_BYTES, slices, words
-from remarklens.session import scratch_path
+from remarklens.session import let_workers_import, scratch_path
 
 ORDER = 3
 MIN_COUNT = 2
@@ -190,6 +190,7 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     lie in the shared checkpoint folder, where the scoring tasks map them. A
     level can have 2**31 n-grams; larger corpora need a higher MIN_COUNT.
     """
+    let_workers_import(docs.sparkSession)
     texts = training.select(F.col(text_col).alias("text"))
     model = NgramModel(docs.sparkSession, max(1, texts.rdd.getNumPartitions()))
     for _ in range(order):

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from remarklens.llm.words import sequence_digests, slices, words
+from remarklens.session import let_workers_import
 from remarklens.sources.tables import staged
 
 MIN_WORDS = 40
@@ -65,6 +66,7 @@ def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str
     A line that a third of all documents share is counted before the shuffle and
     costs one row for each occurrence after it.
     """
+    let_workers_import(docs.sparkSession)
     version = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
     rows = docs.select(F.col(id_col).alias("id"), version.alias("version"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()

@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
+from remarklens.session import let_workers_import
+
 MARK = "▁"
 CACHED_WORDS = 600_000
 
@@ -186,6 +188,7 @@ def encode_texts(
     environment variable TOKENIZER_DIR names. The model (well under a megabyte
     for 32,000 pieces) is sent to the executors once.
     """
+    let_workers_import(docs.sparkSession)
     with open(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
 
