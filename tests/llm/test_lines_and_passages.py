@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from remarklens.llm.components import connected_groups
-from remarklens.llm.line_dedup import fingerprint, remove_repeated_lines
+from remarklens.llm.line_dedup import fingerprinted, remove_repeated_lines
 from remarklens.llm.repeated_passages import cut_repeated_passages
 
 
@@ -33,12 +33,14 @@ def test_nearly_equal_lines_stay_once(made_up, documents):
 
 
 def test_fingerprint_is_the_majority_of_word_hashes(spark):
-    frame = spark.createDataFrame([("a b c d e",), ("one",), ("b b a",), (" ".join(map(str, range(3000))),)], "norm string")
-    rows = frame.selectExpr("norm", "transform(array_distinct(split(norm, ' ')), w -> xxhash64(w)) AS hashes")
-    prints = {r["norm"]: r["print"] for r in frame.select("norm", fingerprint(frame["norm"]).alias("print")).collect()}
-    for row in rows.collect():
-        expected = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in row["hashes"]) > len(row["hashes"]))
-        assert prints[row["norm"]] % (1 << 64) == expected
+    texts = ["a b c d e", "one", "b b a", " ".join(map(str, range(3000)))]
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, " ".join(map(str, range(33000)))])], "line int, norm string")
+    hashes = {r["line"]: r["h"] for r in frame.selectExpr("line", "transform(array_distinct(split(norm, ' ')), w -> xxhash64(w)) AS h").collect()}
+    prints = {r["line"]: r["print"] for r in fingerprinted(frame).collect()}
+    assert prints.pop(len(texts)) is None  # too many words
+    for line, found in prints.items():
+        own = hashes[line]
+        assert found % (1 << 64) == sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in own) > len(own))
 
 
 def test_groups_of_a_graph(spark):
