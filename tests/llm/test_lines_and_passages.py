@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from remarklens.llm.components import connected_groups
-from remarklens.llm.line_dedup import fingerprinted, remove_repeated_lines
+from remarklens.llm.line_dedup import remove_repeated_lines
 from remarklens.llm.repeated_passages import cut_repeated_passages
 
 
@@ -23,7 +25,7 @@ def test_equal_lines_stay_once(documents):
 
 
 def test_nearly_equal_lines_stay_once(made_up, documents):
-    """With one of 150 words changed nearly all fingerprints agree in two blocks; unrelated lines are left alone."""
+    """One of 150 words is changed in each copy; unrelated lines are left alone."""
     base = made_up(150, 5)
     near = [(i, " ".join([*base[: i * 3], "changed", *base[i * 3 + 1 :]])) for i in range(1, 31)]
     other = [(100 + i, " ".join(made_up(30, 50 + i))) for i in range(20)]
@@ -32,15 +34,29 @@ def test_nearly_equal_lines_stay_once(made_up, documents):
     assert found[1] == near[0][1] and sum(found[i] == "" for i, _ in near) >= 25
 
 
-def test_fingerprint_is_the_majority_of_word_hashes(spark):
-    texts = ["a b c d e", "one", "b b a", " ".join(map(str, range(3000)))]
-    frame = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, " ".join(map(str, range(33000)))])], "line int, norm string")
-    hashes = {r["line"]: r["h"] for r in frame.selectExpr("line", "transform(array_distinct(split(norm, ' ')), w -> xxhash64(w)) AS h").collect()}
-    prints = {r["line"]: r["print"] for r in fingerprinted(frame).collect()}
-    assert prints.pop(len(texts)) is None  # too many words
-    for line, found in prints.items():
-        own = hashes[line]
-        assert found % (1 << 64) == sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in own) > len(own))
+@pytest.mark.parametrize("share", [0.01, 0.1, 0.2])
+def test_edited_lines_of_any_length_are_found(made_up, documents, share):
+    """Words are changed until the share of edited letters is reached; at least one is, if that leaves 80% as it was."""
+    rng = random.Random(4)
+    rows = []
+    for n in (4, 7, 9, 12, 14, 17, 25, 40, 80):
+        for i in range(12):
+            words = made_up(n, 1000 * n + i)
+            size, changed = len(" ".join(words)), 0
+            for at in rng.sample(range(n), n):
+                after = changed + len(words[at])
+                if after <= size * (share if changed else 0.2):
+                    words[at], changed = "q" * len(words[at]), after
+            if changed:
+                rows += [(2 * len(rows), " ".join(made_up(n, 1000 * n + i))), (2 * len(rows) + 1, " ".join(words))]
+    found = texts(remove_repeated_lines(documents(rows)))
+    assert all(found[i] == text for i, text in rows[::2])
+    assert sum(found[i] == "" for i, _ in rows[1::2]) >= 0.97 * len(rows) / 2
+
+
+def test_short_lines_with_a_typing_error(documents):
+    rows = [(1, "Introduction"), (2, "Introductions"), (3, "Chapter 11"), (4, "Chapter 12"), (5, "Conclusion"), (6, "Open questions")]
+    assert texts(remove_repeated_lines(documents(rows))) == dict(rows) | {2: "", 4: ""}
 
 
 def test_groups_of_a_graph(spark):
