@@ -59,6 +59,13 @@ def test_short_lines_with_a_typing_error(documents):
     assert texts(remove_repeated_lines(documents(rows))) == dict(rows) | {2: "", 4: ""}
 
 
+def test_very_long_lines_are_compared(made_up, documents):
+    words = made_up(20000, 8)
+    rows = [(1, " ".join(words)), (2, " ".join([*words[:9000], "changed", *words[9001:]])), (3, " ".join(made_up(20000, 9)))]
+    assert len(rows[0][1]) > 120_000
+    assert texts(remove_repeated_lines(documents(rows))) == dict(rows) | {2: ""}
+
+
 def test_groups_of_a_graph(spark):
     chain = [(i, i + 1) for i in range(10, 40)]
     star = [(100, i) for i in range(101, 130)]
