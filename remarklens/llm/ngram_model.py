@@ -3,7 +3,8 @@
 The model is built level by level. A task counts the n-grams of its texts and
 sends one sorted, packed run of counts to each shard of the level; the task of a
 shard merges its runs and stores that part of the trie. An n-gram is counted only
-if both shorter ones inside it were kept, and kept if it occurs MIN_COUNT times.
+if both shorter ones inside it were kept, and kept if it occurs often enough; once is, unless
+a caller asks for more.
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ from remarklens.llm.words import NONSPACE_BYTES, slices, words
 from remarklens.session import let_workers_import, scratch_path
 
 ORDER = 3
-MIN_COUNT = 2
 RUN_KEYS = 8_000_000
 TEXT_BYTES = 4 << 20
 END = 1
@@ -48,13 +48,13 @@ def _after(nodes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return before
 
 
-def _keys(texts: pa.Array, trie: Trie | None) -> np.ndarray:
+def _keys(texts: pa.Array, trie: Trie | None, min_count: int) -> np.ndarray:
     """The n-grams of the level after the trie's last: (context, word), or the hashes of the words for the first."""
     tokens, starts = _tokens(texts)
     if trie is None:
         return tokens
     word, counts = trie.find_words(tokens)
-    nodes = np.where(counts >= MIN_COUNT, word, -1)
+    nodes = np.where(counts >= min_count, word, -1)
     for depth in range(1, len(trie.levels)):
         nodes, _, _ = trie.find_next(depth, _after(nodes, starts), word)
     context = _after(nodes, starts)
@@ -79,10 +79,10 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 class NgramModel:
-    """A stored model: the folder of its files and the shards of each level."""
+    """A stored model: the folder of its files, the shards of each level and how often an n-gram must occur to be kept."""
 
-    def __init__(self, spark: SparkSession, n_shards: int):
-        self.spark, self.n_shards, self.levels = spark, n_shards, ()
+    def __init__(self, spark: SparkSession, n_shards: int, min_count: int = 1):
+        self.spark, self.n_shards, self.min_count, self.levels = spark, n_shards, min_count, ()
         self.root = scratch_path(spark, "ngram-model")
         system, path = fs.FileSystem.from_uri(self.root)
         system.create_dir(path, recursive=True)
@@ -92,7 +92,7 @@ class NgramModel:
 
     def add_level(self, texts: DataFrame) -> None:
         """Count the next longer n-grams of the column ``text`` and store those that occur often enough."""
-        stored, n_shards, depth = self._arguments(), self.n_shards, len(self.levels)
+        stored, n_shards, min_count, depth = self._arguments(), self.n_shards, self.min_count, len(self.levels)
         n_contexts = sum(s.size for s in self.levels[-1]) if depth else 0
 
         def runs(batches):
@@ -108,7 +108,7 @@ class NgramModel:
 
             for batch in batches:
                 for _, part in slices(batch.column(0), TEXT_BYTES):
-                    held.append(np.unique(_keys(part, trie), return_counts=True))
+                    held.append(np.unique(_keys(part, trie, min_count), return_counts=True))
                     size += len(held[-1][0])
                     if size > RUN_KEYS:
                         yield from merged()
@@ -123,7 +123,7 @@ class NgramModel:
                 keys, counts = _summed(np.concatenate([_unpacked(k) for k, _ in held]), np.concatenate([np.frombuffer(c, np.uint32) for _, c in held]).astype(np.int64))
                 name = f"{depth}-{shard}-{uuid.uuid4().hex}"
                 if depth:
-                    keep = counts >= MIN_COUNT
+                    keep = counts >= min_count
                     keys, counts = keys[keep], counts[keep]
                 if not len(keys):
                     return
@@ -149,24 +149,24 @@ class NgramModel:
         self.levels += (tuple(sorted(Shard(*row) for row in done.collect())),)
 
     def score(self, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-        stored = self._arguments()
+        stored, min_count = self._arguments(), self.min_count
 
         def run(batches):
             trie = _trie(*stored)
             for batch in batches:
                 for start, texts in slices(batch.column(1), TEXT_BYTES):
-                    yield _scores(batch.column(0).slice(start, len(texts)), texts, trie)
+                    yield _scores(batch.column(0).slice(start, len(texts)), texts, trie, min_count)
 
         kind = docs.schema[id_col].dataType.simpleString()
         rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
         return rows.mapInArrow(run, f"id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double").withColumnRenamed("id", id_col)
 
 
-def _scores(ids: pa.Array, texts: pa.Array, trie: Trie) -> pa.RecordBatch:
+def _scores(ids: pa.Array, texts: pa.Array, trie: Trie, min_count: int) -> pa.RecordBatch:
     tokens, starts = _tokens(texts)
     word, counts = trie.find_words(tokens)
     base = (counts + 0.5) / (trie.tokens + 0.5 * (trie.types + 1))
-    chance, nodes = base, np.where(counts >= MIN_COUNT, word, -1)
+    chance, nodes = base, np.where(counts >= min_count, word, -1)
     for depth in range(1, len(trie.levels)):
         nodes, shares, rests = trie.find_next(depth, _after(nodes, starts), word)
         chance = shares + rests * chance
@@ -176,7 +176,7 @@ def _scores(ids: pa.Array, texts: pa.Array, trie: Trie) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, names=["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
 
-def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text", order: int = ORDER) -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text", order: int = ORDER, min_count: int = 1) -> DataFrame:
     """Log10 probability of every text of ``docs`` under an n-gram model of all texts of ``training``.
 
     Tokens are runs of non-blank characters with ASCII letters in lower case, and
@@ -186,13 +186,17 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     empty text is an end alone. Repeated rows are scored, and counted, each time.
     Without training rows every token is unknown and has probability 1.
 
+    All n-grams of the training texts count; with a higher ``min_count`` rarer ones
+    are left out, which saves space and gives their texts the probability of
+    shorter contexts.
+
     Nothing is held in one place: counts are shuffled by range, and the levels
     lie in the shared checkpoint folder, where the scoring tasks map them. A
-    level can have 2**31 n-grams; larger corpora need a higher MIN_COUNT.
+    level can have 2**31 n-grams; larger corpora need a higher ``min_count``.
     """
     let_workers_import(docs.sparkSession)
     texts = training.select(F.col(text_col).alias("text"))
-    model = NgramModel(docs.sparkSession, max(1, texts.rdd.getNumPartitions()))
+    model = NgramModel(docs.sparkSession, max(1, texts.rdd.getNumPartitions()), min_count)
     for _ in range(order):
         model.add_level(texts)
     return model.score(docs, id_col, text_col)

@@ -26,14 +26,14 @@ def test_successor_in_ranges():
     assert at.tolist() == [1, 3, 5, 6, 2] and found.tolist() == [True, False, False, True, False]
 
 
-def plain_scores(texts: dict, training: list):
-    """(tokens, known, base score, score) by interpolated absolute discounting over n-grams that occur twice."""
+def plain_scores(texts: dict, training: list, min_count: int):
+    """(tokens, known, base score, score) by interpolated absolute discounting over n-grams that occur ``min_count`` times."""
     tokens = {i: [*(t or "").lower().split(), None] for i, t in texts.items()}
     counted = [[*(t or "").lower().split(), None] for t in training]
     every = [Counter(tuple(t[i : i + n]) for t in counted for i in range(len(t) - n + 1)) for n in (1, 2, 3)]
-    kept = [{g: c for g, c in every[0].items() if c >= 2}]
+    kept = [{g: c for g, c in every[0].items() if c >= min_count}]
     for n in (1, 2):
-        kept.append({g: c for g, c in every[n].items() if c >= 2 and g[1:] in kept[-1] and g[:-1] in kept[-1]})
+        kept.append({g: c for g, c in every[n].items() if c >= min_count and g[1:] in kept[-1] and g[:-1] in kept[-1]})
     total, types = sum(every[0].values()), len(every[0])
     for i, own in tokens.items():
         base = score = 0.0
@@ -50,15 +50,17 @@ def plain_scores(texts: dict, training: list):
         yield i, len(own), sum((w,) in every[0] for w in own), base, score
 
 
+@pytest.mark.parametrize("options", [{}, {"min_count": 2}])
 @pytest.mark.parametrize("partitions", [1, 5])
-def test_equals_a_plain_model(made_up, documents, partitions):
+def test_equals_a_plain_model(made_up, documents, partitions, options):
+    """By default n-grams that occur once count as well."""
     vocabulary = made_up(40, 1)
     rng = np.random.default_rng(3)
     rows = {i: " ".join(rng.choice(vocabulary, rng.integers(1, 60))) for i in range(60)}
     rows |= {100: None, 101: "", 102: "Unknown words\tonly", 103: " ".join(vocabulary[:9]) * 2, 104: " \n "}
     training = documents([(i, t) for i, t in rows.items() if i % 4]).repartition(partitions)
-    expected = {r[0]: r[1:] for r in plain_scores(rows, [t for i, t in rows.items() if i % 4])}
-    for row in score_texts(documents(list(rows.items())), training).collect():
+    expected = {r[0]: r[1:] for r in plain_scores(rows, [t for i, t in rows.items() if i % 4], options.get("min_count", 1))}
+    for row in score_texts(documents(list(rows.items())), training, **options).collect():
         n_tokens, n_known, base, score = expected[row["doc_id"]]
         assert (row["n_tokens"], row["n_known"]) == (n_tokens, n_known)
         assert row["base_score"] == pytest.approx(base)
