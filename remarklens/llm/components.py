@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from remarklens.sources.tables import staged
+from remarklens.sources.tables import discard, staged
 
 
 def connected_groups(edges: DataFrame) -> DataFrame:
@@ -25,7 +25,8 @@ def connected_groups(edges: DataFrame) -> DataFrame:
         step = staged(both.groupBy("a").agg(F.least("a", F.min("b")).alias("to")), "merge-step")
         by_a, by_b = step.select("a", F.col("to").alias("to_a")), step.select(F.col("a").alias("b"), F.col("to").alias("to_b"))
         left = both.join(by_a, "a").join(by_b, "b").filter("to_a != to_b")
-        both = staged(left.select(F.col("to_a").alias("a"), F.col("to_b").alias("b")).distinct(), "edges")
+        before, both = both, staged(left.select(F.col("to_a").alias("a"), F.col("to_b").alias("b")).distinct(), "edges")
+        discard(before)
         if merged is None:
             merged = step.select(F.col("a").alias("node"), F.col("to").alias("group"))
         else:

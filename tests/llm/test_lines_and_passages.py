@@ -54,6 +54,19 @@ def test_edited_lines_of_any_length_are_found(made_up, documents, share):
     assert sum(found[i] == "" for i, _ in rows[1::2]) >= 0.97 * len(rows) / 2
 
 
+def test_chains_of_nearly_equal_lines_keep_one(made_up, documents):
+    """The first and last line of each chain of three differ too much; only the middle one connects them."""
+    rows = []
+    for i in range(400):
+        words, n = made_up(20 + i % 30, 5000 + i), 20 + i % 30
+        changed = [["q" * len(w) if at <= k < at + n // 8 else w for k, w in enumerate(words)] for at in (0, n // 2)]
+        both = ["q" * len(w) if k < n // 8 or n // 2 <= k < n // 2 + n // 8 else w for k, w in enumerate(words)]
+        chain = [words, changed[0], both]
+        rows += [(3 * i + k, " ".join(chain[(k + i) % 3])) for k in range(3)]
+    left = texts(remove_repeated_lines(documents(rows)))
+    assert [sum(left[3 * i + k] != "" for k in range(3)) for i in range(400)] == [1] * 400
+
+
 def test_short_lines_with_a_typing_error(documents):
     rows = [(1, "Introduction"), (2, "Introductions"), (3, "Chapter 11"), (4, "Chapter 12"), (5, "Conclusion"), (6, "Open questions")]
     assert texts(remove_repeated_lines(documents(rows))) == dict(rows) | {2: "", 4: ""}
