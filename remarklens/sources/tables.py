@@ -6,6 +6,8 @@ Tables live in one folder, one Parquet dataset per table named
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -104,6 +106,9 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
+_stage_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def staged(df: DataFrame, name: str = "stage") -> DataFrame:
     """``df`` written as a Parquet table under the session's checkpoint folder and read back.
 
@@ -113,4 +118,18 @@ def staged(df: DataFrame, name: str = "stage") -> DataFrame:
     """
     path = scratch_path(df.sparkSession, name) + ".parquet"
     write_table(df, path)
-    return df.sparkSession.read.parquet(path)
+    table = df.sparkSession.read.parquet(path)
+    _stage_paths[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that :func:`staged` returned, once everything that reads them is stored itself.
+
+    Other DataFrames are left alone.
+    """
+    for table in tables:
+        path = _stage_paths.pop(table, None)
+        if path:
+            jvm_path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+            jvm_path.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(jvm_path, True)
