@@ -18,13 +18,16 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remarklens.llm.ngram_trie import HASH_RANGE, ContextShard, Shard, Trie, WordShard, shard_bounds, shard_of
+from remarklens.llm.ngram_trie import HASH_RANGE, ContextShard, Shard, Trie, WordShard, remove, shard_bounds, shard_of
 from remarklens.llm.words import NONSPACE_BYTES, slices, words
 from remarklens.session import let_workers_import, scratch_path
 
 ORDER = 3
 RUN_KEYS = 8_000_000
 TEXT_BYTES = 4 << 20
+# Training text behind each shard; the task that builds a shard holds its n-grams.
+SHARD_BYTES = 64 << 20
+MOST_NODES = 1 << 31
 END = 1
 
 
@@ -90,8 +93,11 @@ class NgramModel:
     def _arguments(self) -> tuple:
         return self.root, self.levels, self.n_shards
 
-    def add_level(self, texts: DataFrame) -> None:
-        """Count the next longer n-grams of the column ``text`` and store those that occur often enough."""
+    def add_level(self, texts: DataFrame, last: bool = False) -> None:
+        """Count the next longer n-grams of the column ``text`` and store those that occur often enough.
+
+        The counts of a level are deleted once the next is there; those of the ``last`` aren't stored.
+        """
         stored, n_shards, min_count, depth = self._arguments(), self.n_shards, self.min_count, len(self.levels)
         n_contexts = sum(s.size for s in self.levels[-1]) if depth else 0
 
@@ -129,7 +135,7 @@ class NgramModel:
                     return
                 if depth:
                     start, end = shard_bounds(shard, n_shards, n_contexts)
-                    ContextShard.store(stored[0], name, (keys >> 32) - start, keys & 0xFFFFFFFF, counts, _trie(*stored).counts_of(start, end))
+                    ContextShard.store(stored[0], name, (keys >> 32) - start, keys & 0xFFFFFFFF, counts, _trie(*stored).counts_of(start, end), not last)
                 else:
                     WordShard.store(stored[0], name, keys, counts)
                 yield pa.RecordBatch.from_pydict({"number": pa.array([shard], pa.int32()), "name": [name], "size": [len(keys)], "total": [int(counts.sum())]})
@@ -147,6 +153,11 @@ class NgramModel:
         sent = texts.mapInArrow(runs, "shard int, keys binary, counts binary")
         done = sent.repartition(n_shards, "shard").sortWithinPartitions("shard").mapInArrow(build, "number int, name string, size long, total long")
         self.levels += (tuple(sorted(Shard(*row) for row in done.collect())),)
+        if sum(shard.size for shard in self.levels[-1]) >= MOST_NODES:
+            raise OverflowError(f"{MOST_NODES} or more n-grams of {depth + 1} words; leave out rare ones with a higher min_count")
+        if depth > 1:
+            for shard in self.levels[depth - 1]:
+                remove(self.root, f"{shard.name}-counts")
 
     def score(self, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         stored, min_count = self._arguments(), self.min_count
@@ -192,13 +203,15 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
 
     Nothing is held in one place: counts are shuffled by range, and the levels
     lie in the shared checkpoint folder, where the scoring tasks map them. A
-    level can have 2**31 n-grams; larger corpora need a higher ``min_count``.
+    level can have 2**31 n-grams; larger corpora raise an error and need a higher
+    ``min_count``.
     """
     let_workers_import(docs.sparkSession)
     texts = training.select(F.col(text_col).alias("text"))
-    model = NgramModel(docs.sparkSession, max(1, texts.rdd.getNumPartitions()), min_count)
-    for _ in range(order):
-        model.add_level(texts)
+    n_bytes = texts.select(F.sum(F.octet_length("text"))).first()[0] or 0
+    model = NgramModel(docs.sparkSession, 1 + n_bytes // SHARD_BYTES, min_count)
+    for depth in range(order):
+        model.add_level(texts, last=depth == order - 1)
     return model.score(docs, id_col, text_col)
 
 

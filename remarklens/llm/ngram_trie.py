@@ -36,6 +36,11 @@ def save(root: str, name: str, array: np.ndarray) -> None:
         np.save(file, array)
 
 
+def remove(root: str, name: str) -> None:
+    system, path = fs.FileSystem.from_uri(root)
+    system.delete_file(f"{path}/{name}.npy")
+
+
 def load(root: str, name: str) -> np.ndarray:
     """The array, memory-mapped if the folder is mounted here."""
     system, path = fs.FileSystem.from_uri(root)
@@ -141,15 +146,19 @@ class ContextShard:
         return np.where(found, at + self.first, -1), DECODED[np.where(found, self.shares[at], 65535)], DECODED[self.rests[local]]
 
     @classmethod
-    def store(cls, root: str, name: str, contexts: np.ndarray, words: np.ndarray, counts: np.ndarray, context_counts: np.ndarray) -> None:
-        """``contexts`` count from 0 and are sorted, their words as well; ``context_counts`` has all contexts of the shard."""
+    def store(cls, root: str, name: str, contexts: np.ndarray, words: np.ndarray, counts: np.ndarray, context_counts: np.ndarray, keep_counts: bool) -> None:
+        """``contexts`` count from 0 and are sorted, their words as well; ``context_counts`` has all contexts of the shard.
+
+        Only building the next level needs ``counts``.
+        """
         pointers = EliasFano.of(np.searchsorted(contexts, np.arange(len(context_counts) + 1)))
         kept = np.bincount(contexts, counts - DISCOUNT, len(context_counts))
         shares = encoded((counts - DISCOUNT) / context_counts[contexts])
         rests = encoded(1 - kept / np.maximum(context_counts, 1))
         for field, array in zip(cls.FIELDS, (*pointers, words.astype(np.uint32), shares, rests)):
             save(root, f"{name}-{field}", array)
-        save(root, f"{name}-counts", counts)
+        if keep_counts:
+            save(root, f"{name}-counts", counts.astype(np.min_scalar_type(counts.max(initial=0))))
 
 
 class Trie:

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from remarklens.llm import ngram_model
 from remarklens.llm.ngram_model import score_texts
 from remarklens.llm.ngram_trie import DISCOUNT, EliasFano, successor
 
@@ -52,8 +53,9 @@ def plain_scores(texts: dict, training: list, min_count: int):
 
 @pytest.mark.parametrize("options", [{}, {"min_count": 2}])
 @pytest.mark.parametrize("partitions", [1, 5])
-def test_equals_a_plain_model(made_up, documents, partitions, options):
-    """By default n-grams that occur once count as well."""
+def test_equals_a_plain_model(made_up, documents, partitions, options, monkeypatch):
+    """By default n-grams that occur once count as well. With five partitions the model has several shards."""
+    monkeypatch.setattr(ngram_model, "SHARD_BYTES", 2000 if partitions == 5 else 1 << 26)
     vocabulary = made_up(40, 1)
     rng = np.random.default_rng(3)
     rows = {i: " ".join(rng.choice(vocabulary, rng.integers(1, 60))) for i in range(60)}
@@ -71,3 +73,9 @@ def test_without_training_rows(documents):
     row = score_texts(documents([(1, "a b")]), documents([])).first()
     assert (row["n_tokens"], row["n_known"], row["train_tokens"], row["base_score"], row["score"]) == (3, 0, 0, 0.0, 0.0)
     assert score_texts(documents([]), documents([(1, "a b")])).count() == 0
+
+
+def test_too_many_ngrams_raise_an_error(made_up, documents, monkeypatch):
+    monkeypatch.setattr(ngram_model, "MOST_NODES", 50)
+    with pytest.raises(OverflowError, match="min_count"):
+        score_texts(documents([]), documents([(1, " ".join(made_up(200, 1)))]))
