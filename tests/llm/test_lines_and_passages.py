@@ -118,3 +118,27 @@ def test_several_short_lines_are_one_passage(made_up, documents):
     rows = [(1, "\n".join(lines)), (2, "\n".join(["Own words", *lines, "and the end"])), (3, "\n".join(lines[:4])), (3, "\n".join(lines[:4]))]
     found = texts(cut_repeated_passages(documents(rows)))
     assert found == {1: rows[0][1], 2: "Own words\nand the end", 3: rows[2][1]}  # four lines have 36 words, too few
+
+
+def test_passages_inside_lines_are_cut_to_the_word(made_up, documents):
+    """Passages of 30 to 90 words stand in the middle of lines; those of 40 and more go, wherever they come again."""
+    rows, expected = [], {}
+    for i in range(60):
+        n = 30 + i
+        copied = " ".join(made_up(n, 100 + i))
+        for k in range(3):
+            head, tail = " ".join(made_up(5 + k, 9000 + 3 * i + k)), " ".join(made_up(7 + i % 5, 12000 + 3 * i + k))
+            again = copied.replace(" ", ",\n", 15 if k == 2 else 0)
+            rows.append((3 * i + k, f"{head} {again}; {tail}"))
+            expected[3 * i + k] = f"{head} {tail}" if k and n >= 40 else rows[-1][1]
+    rows.append((500, " ".join(made_up(70, 100 + 59)[:3]) + " " + "x " * 60000))
+    cut = cut_repeated_passages(documents(rows)).collect()
+    found = {r["doc_id"]: r["text"] for r in cut}
+    wrong = [i for i, text in expected.items() if found[i] != text]
+    assert all(found[i] == rows[i][1] for i in wrong) and len(wrong) <= 3  # a passage without a whole unit stays
+    for row in cut[:180]:
+        original, kept, done = rows[row["doc_id"]][1], "", 0
+        for begin, end, kept_id in row["removed"]:
+            assert kept_id == row["doc_id"] // 3 * 3
+            kept, done = kept + original[done:begin], end
+        assert kept + original[done:] == row["text"]
