@@ -26,7 +26,7 @@ ORDER = 3
 RUN_KEYS = 8_000_000
 TEXT_BYTES = 4 << 20
 # Training text behind each shard; the task that builds a shard holds its n-grams.
-SHARD_BYTES = 64 << 20
+SHARD_BYTES = 16 << 20
 MOST_NODES = 1 << 31
 END = 1
 

@@ -27,6 +27,8 @@ from remarklens.sources.tables import discard, staged
 
 MIN_WORDS = 40
 UNIT_WORDS = 8
+# Four short rows for each run, so some 50 MB.
+BROADCAST_RUNS = 250_000
 _WORD = re.compile(r"[^\x00-/:-@\[-`{-\x7F]+")
 _UNIT = "unit int, first_word int, n_words int, digest long, marks binary"
 
@@ -70,10 +72,10 @@ def _grown(batches):
         yield pa.RecordBatch.from_arrays([*batch.columns[:-4], pa.array(left, pa.int32()), pa.array(right, pa.int32())], names=[*batch.schema.names[:-4], "left", "right"])
 
 
-def _passages(units: DataFrame, kind: str) -> DataFrame:
-    """``(id, version, first_word, end_word, kept_id)`` of all passages that stand earlier as well."""
+def _passages(units: DataFrame, kind: str, min_words: int) -> DataFrame:
+    """``(id, version, first_word, end_word, kept_id)`` of passages of ``min_words`` that stand earlier as well."""
     document, place = ["id", "version"], F.struct("id", "version", "unit")
-    first = units.groupBy("digest").agg(F.min(place).alias("kept"), F.max(place).alias("last")).filter("kept != last").drop("last")
+    first = units.groupBy("digest").agg(F.min(place).alias("kept"), F.count("*").alias("n")).filter("n > 1").drop("n")
     repeated = units.drop("marks").join(first, "digest").filter(place != F.col("kept")).dropDuplicates([*document, "unit"])
     run = F.col("unit") - F.row_number().over(Window.partitionBy(*document).orderBy("unit"))
     runs = (
@@ -88,18 +90,23 @@ def _passages(units: DataFrame, kind: str) -> DataFrame:
             F.max_by("kept", "unit").alias("kept_to"),
         )
     )
-    runs = staged(runs.drop("run").withColumn("run", F.monotonically_increasing_id()), "runs")
+    # What a passage has beyond its whole units is rarely more than a few words.
+    enough = runs.filter(F.col("end_word") - F.col("first_word") >= min_words // 4)
+    runs = staged(enough.drop("run").withColumn("run", F.monotonically_increasing_id()), "runs")
     # The units on both sides of a passage, here and where it is kept.
     sides = [("id", "version", F.col("from") - 1), ("kept_from.id", "kept_from.version", F.col("kept_from.unit") - 1)]
     sides += [("id", "version", F.col("to") + 1), ("kept_to.id", "kept_to.version", F.col("kept_to.unit") + 1)]
     wanted = [F.struct(F.lit(i).alias("side"), F.col(a).alias("id"), F.col(b).alias("version"), c.alias("unit")) for i, (a, b, c) in enumerate(sides)]
     asked = runs.select("run", F.explode(F.array(*wanted)).alias("w")).select("run", "w.*").alias("a")
     same = F.col("a.id").eqNullSafe(F.col("u.id")) & (F.col("a.version") == F.col("u.version")) & (F.col("a.unit") == F.col("u.unit"))
+    if runs.count() <= BROADCAST_RUNS:
+        asked = F.broadcast(asked)
     found = asked.join(units.select("id", "version", "unit", "marks").alias("u"), same).groupBy("run")
     marks = found.agg(*[F.max(F.when(F.col("side") == i, F.col("marks"))).alias(f"m{i}") for i in range(4)])
     rows = runs.join(marks, "run", "left").select("id", "version", "first_word", "end_word", F.col("kept_from.id").alias("kept_id"), *[f"m{i}" for i in range(4)])
-    grown = rows.mapInArrow(_grown, f"id {kind}, version long, first_word int, end_word int, kept_id {kind}, left int, right int")
-    return grown.select("id", "version", (F.col("first_word") - F.col("left")).alias("first_word"), (F.col("end_word") + F.col("right")).alias("end_word"), "kept_id")
+    grown = rows.mapInArrow(_grown, f"id {kind}, version int, first_word int, end_word int, kept_id {kind}, left int, right int")
+    bounds = (F.col("first_word") - F.col("left")).alias("first_word"), (F.col("end_word") + F.col("right")).alias("end_word")
+    return grown.select("id", "version", *bounds, "kept_id").filter(F.col("end_word") - F.col("first_word") >= min_words)
 
 
 def _line_end(text: str, begins: list[int], first_word: int, end_word: int) -> int:
@@ -151,16 +158,16 @@ def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str
     words lacks it in about 1% of cases.
     """
     let_workers_import(docs.sparkSession)
-    version = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
+    version = F.hash(F.coalesce(F.col(text_col), F.lit("")))
     rows = docs.select(F.col(id_col).alias("id"), version.alias("version"), F.col(text_col).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
-    units = staged(rows.mapInArrow(_units, f"id {kind}, version long, {_UNIT}"), "units")
-    long = _passages(units, kind).filter(F.col("end_word") - F.col("first_word") >= min_words)
+    units = staged(rows.mapInArrow(_units, f"id {kind}, version int, {_UNIT}"), "units")
+    long = _passages(units, kind, min_words)
     listed = F.array_sort(F.collect_list(F.struct("first_word", "end_word", "kept_id"))).alias("passages")
     passages = staged(long.groupBy("id", "version").agg(listed), "passages")
     discard(units)
     text = F.col(f"docs.`{text_col}`")
-    same = F.col(f"docs.`{id_col}`").eqNullSafe(F.col("cut.id")) & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("cut.version"))
+    same = F.col(f"docs.`{id_col}`").eqNullSafe(F.col("cut.id")) & (F.hash(F.coalesce(text, F.lit(""))) == F.col("cut.version"))
     others = [c for c in docs.columns if c.lower() != "removed"]
     joined = docs.alias("docs").join(passages.alias("cut"), same, "left").select(*[F.col(f"docs.`{c}`") for c in others], F.col("cut.passages").alias("removed"))
     id_type = pa.int64() if kind == "bigint" else pa.int32() if kind == "int" else pa.string()
