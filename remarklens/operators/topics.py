@@ -15,8 +15,7 @@ def remark_topics(remarks: DataFrame, stop_lexicon: DataFrame, topics: int = 10,
     """``(topic, rank, word, weight)``: the ``words`` most probable words of each topic.
 
     Latent Dirichlet allocation over the non-stop words of each remark, learned by
-    Spark in ``rounds`` passes over samples of the remarks, so the cost of a pass
-    doesn't grow with the table. The ``vocabulary`` most frequent words that occur
+    Spark in ``rounds`` passes over all remarks. The ``vocabulary`` most frequent words that occur
     in at least five remarks take part. Without such words there are no topics.
     """
     numbered = staged(remarks.select("text", F.monotonically_increasing_id().alias("remark")), "numbered-remarks")
@@ -25,7 +24,7 @@ def remark_topics(remarks: DataFrame, stop_lexicon: DataFrame, topics: int = 10,
     if frequent.isEmpty():
         return remarks.sparkSession.createDataFrame([], "topic int, rank int, word string, weight double")
     counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary, minDF=5).fit(bags)
-    model = LDA(k=topics, maxIter=rounds, seed=1, optimizer="online", subsamplingRate=0.1).fit(counter.transform(bags).select("features"))
+    model = LDA(k=topics, maxIter=rounds, seed=1, optimizer="online", subsamplingRate=1.0).fit(counter.transform(bags).select("features"))
     described = model.describeTopics(words).select("topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("place", "term"))
     terms = remarks.sparkSession.createDataFrame(list(enumerate(counter.vocabulary)), "term_id int, word string")
     return described.join(terms, F.col("term.termIndices") == F.col("term_id")).select(

@@ -204,6 +204,56 @@ def suggest_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return suggest_labels(common.checkpointed(named), "stage")
 
 
+def frequent_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every wording without stop words that people write more than 75 times, at its full length."""
+    return Ph.frequent_phrases(*_inputs(spark, tables_dir))
+
+
+def stage_phrase_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sales stage, the 30 most frequent wordings in which one word varies."""
+    named = stage_remarks(read_activities(spark, tables_dir))
+    return Ph.phrase_templates(named, common.lexicon(spark, tables_dir, "stop"), "stage", 30)
+
+
+STAGE_PHRASE_TEMPLATES_SQL = with_ctes(
+    _STAGES,
+    """runs AS (SELECT stage, t[s] AS a, t[s + 1] AS b, t[s + 2] AS c, t[s + 3] AS d FROM (SELECT stage, t, unnest(range(1, array_length(t) - 2)) AS s FROM stage_tokens)),
+gaps AS (
+  SELECT stage, a || ' * ' || c || ' ' || d AS template, b AS filling, [a, c, d] AS rest FROM runs
+  UNION ALL SELECT stage, a || ' ' || b || ' * ' || d, c, [a, b, d] FROM runs
+  UNION ALL SELECT stage, a || ' ' || b || ' ' || c || ' *', d, [a, b, c] FROM runs
+),
+fillings AS (SELECT stage, template, filling, any_value(rest) AS rest, count(*) AS m FROM gaps GROUP BY stage, template, filling),
+templates AS (SELECT stage, template, any_value(rest) AS rest, sum(m) AS n, count(*) AS n_words FROM fillings GROUP BY stage, template HAVING 2 * max(m) <= sum(m))""",
+    query="""SELECT stage, template, CAST(n AS BIGINT) AS n, n_words, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY stage ORDER BY n DESC, template) AS rank FROM templates
+  WHERE NOT list_has_all((SELECT list(word) FROM stage_stop), rest))
+WHERE rank <= 30""",
+)
+
+
+def suggest_next_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sales stage and word, the three words that staff most likely write next."""
+    return Ph.likely_next_words(stage_remarks(read_activities(spark, tables_dir)), "stage")
+
+
+SUGGEST_NEXT_WORDS_SQL = with_ctes(
+    _STAGES,
+    """pairs AS (
+  SELECT stage, w, x, count(*) AS n FROM (SELECT stage, t[s] AS w, t[s + 1] AS x FROM (SELECT stage, t, unnest(range(1, array_length(t))) AS s FROM stage_tokens)) GROUP BY ALL
+),
+own AS (SELECT stage, w, sum(n) AS total, count(*) AS followers FROM pairs GROUP BY stage, w),
+everywhere AS (SELECT w, x, sum(n) AS n, sum(sum(n)) OVER (PARTITION BY w) AS total FROM pairs GROUP BY w, x),
+chances AS (
+  SELECT o.stage, o.w, e.x, (coalesce(p.n, 0) + o.followers * e.n / e.total) / (o.total + o.followers) AS p
+  FROM own o JOIN everywhere e USING (w) LEFT JOIN pairs p ON p.stage = o.stage AND p.w = o.w AND p.x = e.x
+)""",
+    query="""SELECT stage, w AS word, CAST(rank AS INTEGER) AS rank, x AS next_word, CAST(p AS DOUBLE) AS p FROM (
+  SELECT *, row_number() OVER (PARTITION BY stage, w ORDER BY round(p, 12) DESC, x) AS rank FROM chances)
+WHERE rank <= 3""",
+)
+
+
 def approx_top_bigrams(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate 30 most frequent two-word phrases, count error at most 0.001 of all pairs."""
     prepared, stop = _inputs(spark, tables_dir)

@@ -50,6 +50,8 @@ JOBS = {
     "phrases_by_outcome": (Ph.phrases_by_outcome, Ph.PHRASES_BY_OUTCOME_SQL),
     "phrases_by_stage": (Ph.phrases_by_stage, Ph.PHRASES_BY_STAGE_SQL),
     "stage_status_phrases": (Ph.stage_status_phrases, Ph.STAGE_STATUS_PHRASES_SQL),
+    "stage_phrase_templates": (Ph.stage_phrase_templates, Ph.STAGE_PHRASE_TEMPLATES_SQL),
+    "suggest_next_words": (Ph.suggest_next_words, Ph.SUGGEST_NEXT_WORDS_SQL),
     "sentiment_charts": (Se.sentiment_charts, Se.SENTIMENT_CHARTS_SQL),
     "parts_of_speech_word_clouds": (Wo.parts_of_speech_word_clouds, Wo.PARTS_OF_SPEECH_WORD_CLOUDS_SQL),
     "similar_authors": (We.similar_authors, We.SIMILAR_AUTHORS_SQL),
