@@ -166,10 +166,12 @@ def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str
     listed = F.array_sort(F.collect_list(F.struct("first_word", "end_word", "kept_id"))).alias("passages")
     passages = staged(long.groupBy("id", "version").agg(listed), "passages")
     discard(units)
+    # A few numbers for each document; with more of them the texts are shuffled instead.
+    cuts = F.broadcast(passages) if passages.count() <= BROADCAST_RUNS else passages
     text = F.col(f"docs.`{text_col}`")
     same = F.col(f"docs.`{id_col}`").eqNullSafe(F.col("cut.id")) & (F.hash(F.coalesce(text, F.lit(""))) == F.col("cut.version"))
     others = [c for c in docs.columns if c.lower() != "removed"]
-    joined = docs.alias("docs").join(passages.alias("cut"), same, "left").select(*[F.col(f"docs.`{c}`") for c in others], F.col("cut.passages").alias("removed"))
+    joined = docs.alias("docs").join(cuts.alias("cut"), same, "left").select(*[F.col(f"docs.`{c}`") for c in others], F.col("cut.passages").alias("removed"))
     id_type = pa.int64() if kind == "bigint" else pa.int32() if kind == "int" else pa.string()
     fields = f"`{text_col}` string, removed array<struct<begin:int,end:int,kept_id:{kind}>>"
     return with_text_columns(joined, text_col, fields, _cut(id_type), F.col("removed").alias("_passages")).select(*[f"`{c}`" for c in others], "removed")
