@@ -162,14 +162,18 @@ def decompose(cells: DataFrame, k: int = DEFAULT_RANK, **cols) -> tuple[DataFram
     )
     u = staged(u.join(wm.index, "idx").select("word", "u"), "left-vectors")
     wm.release()
-    entries = u.select("word", F.posexplode("u").alias("j", "x"))
+    return values, largest_entries_positive(u.withColumnRenamed("u", "vector"), n_comp)
+
+
+def largest_entries_positive(vectors: DataFrame, n_comp: int) -> DataFrame:
+    """``(word, vector)`` with the sign of each component such that its largest entry is positive, ties going to the first word."""
+    entries = vectors.select("word", F.posexplode("vector").alias("j", "x"))
     pivots = entries.groupBy("j").agg(F.min_by("x", F.struct(-F.abs("x"), F.col("word"))).alias("x"))
     signs = [1.0] * n_comp
     for row in pivots.collect():
         signs[row["j"]] = -1.0 if row["x"] < 0 else 1.0
     sign_array = F.array(*[F.lit(s) for s in signs])
-    fixed = F.zip_with("u", sign_array, lambda a, b: a * b)
-    return values, u.select("word", fixed.alias("vector"))
+    return vectors.select("word", F.zip_with("vector", sign_array, lambda a, b: a * b).alias("vector"))
 
 
 def word_vectors(cells: DataFrame, k: int = DEFAULT_RANK, **cols) -> DataFrame:

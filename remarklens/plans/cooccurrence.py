@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from remarklens.operators import cooccurrence as C
 from remarklens.operators import tokens as T
 from remarklens.operators import vectors as V
+from remarklens.operators.block_vectors import decompose_in_blocks
 from remarklens.operators.matrix import matrix_shape
 from remarklens.operators.neighbours import related_words as nearest_words
 from remarklens.plans import common
@@ -128,6 +129,18 @@ def word_vectors(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return common.store(vectors, out, "word_vectors")
 
 
+def word_vectors_256(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Word vectors of 256 components, for searches and models that need finer distinctions than 16 give.
+
+    The singular values of the same components are stored beside the vectors; the vectors are returned.
+    """
+    out = common.output_dir(spark, out_dir, "word-vectors-256")
+    pmi = common.store(_pmi(spark, tables_dir), out, "pmi")
+    values, vectors = decompose_in_blocks(pmi, 256)
+    common.store(values, out, "singular_values")
+    return common.store(vectors, out, "word_vectors")
+
+
 def related_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every word with a word vector, the ten words used most alike."""
     return nearest_words(word_vectors(spark, tables_dir), 10)
