@@ -156,19 +156,29 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
     The texts stay in their tasks. The benchmark is sent to them once if it has
     up to ``max_bytes`` of text; a larger one is cut by item into parts below
-    that size, each searched in a pass of its own, and the matches are joined
-    by ``id_col``, which must then be unique.
+    that size, each searched in a pass of its own, and the matches of each row
+    are put together.
     """
     tests = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").alias("text")).filter("item_id IS NOT NULL AND text IS NOT NULL")
     size = tests.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_parts = -(-size // max_bytes) or 1
-    parts = [_search_part(docs, tests.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part), id_col, text_col) for part in range(n_parts)]
     if n_parts == 1:
-        return parts[0]
-    union = parts[0]
-    for part in parts[1:]:
+        return _search_part(docs, tests, id_col, text_col)
+    # Rows may share an id, so a row's matches are put together by its id and its text.
+    rows = docs.select(F.struct(F.col(id_col).alias("id"), F.sha2(text_col, 256).alias("digest")).alias("row"), F.col(text_col).alias("text"))
+    found = [
+        _search_part(rows, tests.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part), "row", "text").withColumn("part", F.lit(part))
+        for part in range(n_parts)
+    ]
+    union = found[0]
+    for part in found[1:]:
         union = union.unionAll(part)
-    return union.groupBy(id_col).agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("matches")).alias("matches"))
+    # Rows that repeat in full have the same matches: these are kept once per part, and the row as often as it came.
+    whole = union.groupBy("row").agg(
+        F.max("n_words").alias("n_words"), F.flatten(F.collect_set("matches")).alias("matches"), F.count_if(F.col("part") == 0).alias("copies")
+    )
+    copies = F.explode(F.sequence(F.lit(1), F.col("copies")))
+    return whole.select(F.col("row.id").alias(id_col), "n_words", "matches", copies.alias("copy")).drop("copy")
 
 
 def _search_part(docs: DataFrame, tests: DataFrame, id_col: str, text_col: str) -> DataFrame:

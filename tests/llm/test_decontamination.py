@@ -7,6 +7,8 @@ import re
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from remarklens.llm.decontamination import decontaminate, find_matches, summarise
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -54,8 +56,9 @@ def case(made_up, spark, documents):
 @pytest.mark.parametrize("max_bytes", [1 << 20, 150])
 def test_equals_a_plain_search(case, max_bytes):
     docs, items, frame, benchmark = case
-    if max_bytes < 1000:  # searched in several parts, which are joined by id
-        docs, frame = docs[:-1], frame.dropDuplicates(["doc_id"])
+    # A row with the id of others, but the text of document 1.
+    docs = [*docs, (10, next(t for i, t in docs if i == 1))]
+    frame = frame.unionByName(frame.filter("doc_id = 1").withColumn("doc_id", F.lit(10).cast(frame.schema["doc_id"].dataType)))
     items = [i for i in items if i[0] is not None]
     found = summarise(find_matches(frame, benchmark, max_bytes=max_bytes)).select("doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated")
     assert sorted(map(tuple, found.collect())) == sorted((i, *by_hand(t, items)) for i, t in docs)
