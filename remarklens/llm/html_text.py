@@ -57,6 +57,8 @@ _HIDDEN = re.compile(r"""\bhidden\b(?!\s*=\s*["']?until)|display\s*:\s*none""",
 _LABEL = re.compile(r'data-label="(\d)"')
 # Features: 16 kinds of element, 4 kinds of name, then length, link share and ending of a text block.
 _NAME, _LENGTH, _LINKS, _ENDING, _FEATURES = 16, 20, 32, 36, 38
+# The items of a list or table resemble each other, so only the first few speak for or against it; the rest have a feature that says nothing.
+_TELLING_ITEMS, _SILENT = 4, _FEATURES
 # Edges differ by the lower node's kind (16: text), and by whether it stands in something named like no article.
 _EDGES, _OUTSIDE = 34, 17
 
@@ -79,6 +81,8 @@ def parse(page: str) -> Tree:
     """
     tree = Tree([-1], [0], [(0,)], [], [0])
     stack = [("", 0, 0)]
+    n_items: dict[int, int] = {}
+    silent: set[int] = set()
     run: list[str] = []
     linked = link_level = 0
     in_link = False
@@ -93,7 +97,7 @@ def parse(page: str) -> Tree:
             tree.texts.append((len(tree.parents), text))
             tree.parents.append(stack[-1][1])
             tree.edges.append(16 + stack[-1][2])
-            tree.features.append((_LENGTH + min(len(text).bit_length(), 11), _LINKS + (share > 0) + (share > 0.4) + (share > 0.8), _ENDING + (text[-1] in ".!?…\"”»。")))
+            tree.features.append((_SILENT,) if stack[-1][1] in silent else (_LENGTH + min(len(text).bit_length(), 11), _LINKS + (share > 0) + (share > 0.4) + (share > 0.8), _ENDING + (text[-1] in ".!?…\"”»。")))
             tree.labels.append(tree.labels[stack[-1][1]])
         linked = 0
 
@@ -148,8 +152,13 @@ def parse(page: str) -> Tree:
             named = _name_kind(attributes) if attributes else 0
             stack.append((name, len(tree.parents), _OUTSIDE if named > 1 else 0 if named or kind == 1 else outside))
             tree.parents.append(parent)
-            tree.edges.append(kind + outside)
-            tree.features.append((kind, _NAME + named))
+            # What is named like another part may leave the article wherever a div may, a list of comments for one.
+            tree.edges.append((0 if named > 1 and kind != 1 else kind) + outside)
+            if name in _CLOSED_BY:
+                n_items[parent] = n_items.get(parent, 0) + 1
+            if parent in silent or n_items.get(parent, 0) > _TELLING_ITEMS:
+                silent.add(len(tree.features))
+            tree.features.append((_SILENT,) if len(tree.features) in silent else (kind, _NAME + named))
             label = _LABEL.search(attributes) if attributes else None
             tree.labels.append(int(label[1]) if label else tree.labels[parent])
     close_block()
@@ -172,7 +181,9 @@ class Potentials(NamedTuple):
 
     @classmethod
     def counted(cls, trees: list[Tree]) -> Potentials:
-        features, edges = np.full((_FEATURES, 2), 0.5), np.full((_EDGES, 2, 2), 0.5)
+        features = np.full((_FEATURES + 1, 2), 0.5)
+        # Where no labelled page leaves the article, a list of links mustn't either, though it looks like a menu.
+        edges = np.full((_EDGES, 2, 2), 1e-9)
         for tree in trees:
             for parent, kind, own, label in zip(tree.parents, tree.edges, tree.features, tree.labels):
                 for feature in own:
@@ -181,6 +192,7 @@ class Potentials(NamedTuple):
                     edges[kind, tree.labels[parent], label] += 1
         for low, high in ((0, _NAME), (_NAME, _LENGTH), (_LENGTH, _LINKS), (_LINKS, _ENDING), (_ENDING, _FEATURES)):
             features[low:high] /= features[low:high].sum(axis=0)
+        features[_SILENT] = 1
         # The kind of node is already in the features; here it only tells how strongly a node follows its parent.
         return cls(np.log(features), np.log(edges / edges.sum(axis=2, keepdims=True)))
 
@@ -257,6 +269,26 @@ class _Layouts:
         wrapper = rng.choice([tag, "div", "section"])
         return f'<{wrapper} data-label="0" {rng.choice(["class", "id"])}="{name}">{body}</{wrapper}>'
 
+    def inset(self, words: list[str]) -> str:
+        """A table, list, figure or sample that belongs to an article; its pieces are as short as those of a menu."""
+        rng = self.random
+        pieces = [" ".join(words[i : i + rng.randint(1, 4)]) for i in range(0, min(len(words), 40), 4)]
+        kind = rng.choice(["table", "links", "links", "ul", "ol", "dl", "figure", "pre"])
+        if kind == "table":
+            rows = ["".join(f"<td>{c}</td>" for c in pieces[i : i + 2]) for i in range(0, len(pieces), 2)]
+            head = f"<thead><tr>{rows[0].replace('td>', 'th>')}</tr></thead>" if rows and rng.random() < 0.5 else ""
+            body = "".join(f"<tr>{r}</tr>" for r in rows)
+            return f"<table>{head}{f'<tbody>{body}</tbody>' if rng.random() < 0.5 else body}</table>"
+        if kind == "links":
+            return "<ul>" + "".join(f'<li><a href="/">{c}</a></li>' for c in pieces) + "</ul>"
+        if kind == "dl":
+            return "<dl>" + "".join(f"<dt>{c}</dt><dd>{c}</dd>" for c in pieces) + "</dl>"
+        if kind == "figure":
+            return f'<figure><img src="/"><figcaption>{" ".join(pieces[:3])}</figcaption></figure>'
+        if kind == "pre":
+            return f"<pre>{' '.join(pieces)}</pre>"
+        return f"<{kind}>" + "".join(f"<li>{c}</li>" for c in pieces) + f"</{kind}>"
+
     def article(self) -> str:
         rng = self.random
         parts = []
@@ -274,9 +306,11 @@ class _Layouts:
                 parts.append(f'<p><a href="/">{text[:30]}</a>{text[30:]}</p>')
             elif draw < 0.25:
                 parts.append(f"<p>{text[: rng.randint(3, 40)]}</p>")
+            elif draw < 0.5:
+                parts.append(self.inset(text.split()))
             parts.append(f"<p>{text}</p>")
         if rng.random() < 0.2:
-            parts.insert(rng.randint(1, len(parts)), self.part("div"))
+            parts.insert(rng.randint(1, len(parts)), self.part(rng.choice(["div", "div", "nav", "aside", "form", "footer"])))
         opening = rng.choice(["<article{}>", "<article{}>", "<main{}>", '<div{} class="content">', '<div{} id="post">', "<div{}>", '<section{} class="entry">'])
         return opening.format(' data-label="1"') + "".join(parts) + "</" + opening[1:].split("{")[0] + ">"
 

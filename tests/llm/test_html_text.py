@@ -15,6 +15,13 @@ ARTICLE = [
 BODY = "".join(f"<p>{p}</p>" for p in ARTICLE)
 TEXT = " ".join(ARTICLE).replace("&amp;", "&")
 MENU = "<ul><li><a href='/'>Home</a><li><a href='/a'>About us</a></ul>"
+INSETS = {
+    "table": ("<table><thead><tr><th>Year</th><th>Sales</th></tr></thead><tr><td>2020</td><td>15</td></tr></table>", "Year Sales 2020 15"),
+    "links": ("<ul><li><a href='/x'>First source</a></li><li><a href='/y'>Second source</a></li></ul>", "First source Second source"),
+    "terms": ("<dl><dt>Term</dt><dd>Meaning of it</dd></dl>", "Term Meaning of it"),
+    "figure": ("<figure><img src='/i'><figcaption>A view of the town</figcaption></figure>", "A view of the town"),
+    "steps": ("<ol><li>one</li><li>two</li></ol>", "one two"),
+}
 PAGES = {
     "article": f"<html><head><title>T</title><style>p{{}}</style></head><body><nav>{MENU}</nav><article>{BODY}</article><footer>&copy; Some site</footer>",
     "named": f'<div class="menu">{MENU}</div><div class="cookie-notice">We use cookies.</div><div class="content">{BODY}</div><div id="footer">Some site</div>',
@@ -23,12 +30,15 @@ PAGES = {
     "script": f'<script>document.write("<p>no text</p>")</script><article>{BODY}<script>x()</script></article><!-- <p>hidden</p> -->',
     "unclosed": f"<nav>{MENU}</nav><article>{BODY.replace('</p>', '')}<b></article>",
 }
+OPENINGS = [(f"{name} in {tag}", tag, inset) for name, (inset, _) in INSETS.items() for tag in ("article", 'div class="content"', "div")]
 
 
 @pytest.fixture(scope="module")
 def found(spark):
     rows = [(i, name, page) for i, (name, page) in enumerate(PAGES.items())]
     rows += [(100, "null", None), (101, "empty", ""), (102, "null", None), (103, "blank", "<p> </p>")]
+    around = f"<nav>{MENU}</nav>{{}}<aside>{INSETS['links'][0]}</aside><footer>Some site</footer>"
+    rows += [(200 + i, name, around.format(f"<{tag}>{BODY}{inset}{BODY}</{tag.split()[0]}>")) for i, (name, tag, inset) in enumerate(OPENINGS)]
     frame = spark.createDataFrame([(*r, "old", 1) for r in rows], "page_id long, url string, html string, text string, id int")
     out = extract_main_text(frame)
     assert out.columns == ["page_id", "url", "id", "text"]
@@ -41,6 +51,11 @@ def test_main_text(found, name):
     assert found[name] == TEXT
 
 
+@pytest.mark.parametrize("name", [name for name, _, _ in OPENINGS])
+def test_tables_and_lists_inside_an_article_stay(found, name):
+    assert found[name] == f"{TEXT} {INSETS[name.split()[0]][1]} {TEXT}"
+
+
 def test_pages_without_text(found):
     assert [found[n] for n in ("null", "empty", "blank")] == [""] * 3
 
