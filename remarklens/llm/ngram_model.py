@@ -24,7 +24,7 @@ from remarklens.session import let_workers_import, scratch_path
 
 ORDER = 3
 RUN_KEYS = 8_000_000
-TEXT_BYTES = 4 << 20
+TEXT_BYTES = 4_000_000
 # Training text behind each shard; the task that builds a shard holds its n-grams.
 SHARD_BYTES = 16 << 20
 MOST_NODES = 1 << 31

@@ -192,10 +192,16 @@ class Trie:
         """(node or -1, share, rest) of each word after its context, a node of level ``depth``; -1: no such context."""
         nodes, shares, rests = np.full(len(words), -1), np.zeros(len(words)), np.ones(len(words))
         known = np.flatnonzero(contexts >= 0)
+        # Each different pair is looked up once, in the order in which the shards store them.
+        pairs, pair = np.unique(contexts[known] << 32 | words[known] & 0xFFFFFFFF, return_inverse=True)
+        contexts, words = pairs >> 32, pairs & 0xFFFFFFFF
+        found = np.full(len(pairs), -1), np.zeros(len(pairs)), np.ones(len(pairs))
         n_contexts = sum(len(s.hashes) if depth == 1 else s.size for s in self.levels[depth - 1].values())
-        for at, shard in self._by_shard(depth, shard_of(contexts[known], self.n_shards, n_contexts)):
-            at = known[at]
-            nodes[at], shares[at], rests[at] = shard.find(contexts[at], words[at])
+        for at, shard in self._by_shard(depth, shard_of(contexts, self.n_shards, n_contexts)):
+            for field, values in zip(found, shard.find(contexts[at], words[at])):
+                field[at] = values
+        for field, values in zip((nodes, shares, rests), found):
+            field[known] = values[pair]
         return nodes, shares, rests
 
     def _by_shard(self, depth: int, numbers: np.ndarray):
