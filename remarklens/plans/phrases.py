@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from remarklens.operators import graph as G
 from remarklens.operators import phrases as Ph
+from remarklens.operators import promises, word_links
 from remarklens.operators.labels import suggest_labels
 from remarklens.operators.prepare import stage_remarks
 from remarklens.operators.sketches import approx_top_phrases
@@ -259,3 +260,35 @@ def approx_top_bigrams(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepared, stop = _inputs(spark, tables_dir)
     pairs = Ph.content_ngrams(prepared, stop, 2, keep=())
     return approx_top_phrases(pairs, 2, k=30, epsilon=0.001)
+
+
+def word_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which words of the word graph belong together."""
+    return word_links.word_groups(G.word_graph_edges(common.checkpointed(bigram_counts(spark, tables_dir)), 75))
+
+
+def kept_promise_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which phrases in remarks on promises to pay go with promises that are kept."""
+    return promises.kept_promise_phrases(read_activities(spark, tables_dir), common.lexicon(spark, tables_dir, "stop"))
+
+
+KEPT_PROMISE_PHRASES_SQL = with_ctes(
+    BASE,
+    f"""
+answers AS (
+  SELECT AccountName, activity_at, logged_at,
+         lead(bool_or(ActivityOutcome = 'Paid')) OVER (PARTITION BY AccountName ORDER BY activity_at, logged_at) AS kept
+  FROM activities WHERE ActivityOutcome IN ('Paid', 'Promise to Pay') GROUP BY AccountName, activity_at, logged_at
+),
+promises AS (
+  SELECT kept, regexp_extract_all(lower(regexp_replace(ActivityDescription, '[^A-Za-z ]', '', 'g')), '[a-z]+') AS t
+  FROM activities JOIN answers USING (AccountName, activity_at, logged_at)
+  WHERE kept IS NOT NULL AND ActivityOutcome = 'Promise to Pay' AND {COMPLETE}
+),
+phrases AS (
+  SELECT kept, unnest(list_distinct(list_transform(range(1, len(t)), lambda i: [t[i], t[i + 1]]))) AS p FROM promises
+)""",
+    query="""SELECT p[1] || ' ' || p[2] AS phrase, count(*) AS promises, count(*) FILTER (WHERE kept) AS kept,
+       count(*) FILTER (WHERE kept) / count(*) AS kept_share
+FROM phrases WHERE p[1] NOT IN (SELECT word FROM stop) AND p[2] NOT IN (SELECT word FROM stop) GROUP BY p""",
+)

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from remarklens.operators import prepare as P
 from remarklens.operators import sentiment as S
+from remarklens.operators.phrases import bigram_counts
 from remarklens.operators.ranking import chart_series
 from remarklens.operators.tokens import tokenize
 from remarklens.operators.weights import term_counts
+from remarklens.operators.word_links import spread_valence as spread_over_links
 from remarklens.plans import common
 from remarklens.plans.sql import BASE, WEIGHTS, with_ctes
 
@@ -162,3 +164,9 @@ SENTIMENT_BY_OUTCOME_SQL = with_ctes(
     query="""SELECT t.outcome, CAST(count(*) AS BIGINT) AS matched, avg(v.score) AS score
 FROM tokens t JOIN valence_lexicon v ON v.word = t.word GROUP BY t.outcome""",
 )
+
+
+def spread_valence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valence of every word in a phrase, from its own score and the words written next to it."""
+    counts = bigram_counts(common.remarks(spark, tables_dir), common.lexicon(spark, tables_dir, "stop"))
+    return spread_over_links(counts, _valence(spark, tables_dir))

@@ -52,6 +52,7 @@ JOBS = {
     "stage_status_phrases": (Ph.stage_status_phrases, Ph.STAGE_STATUS_PHRASES_SQL),
     "stage_phrase_templates": (Ph.stage_phrase_templates, Ph.STAGE_PHRASE_TEMPLATES_SQL),
     "suggest_next_words": (Ph.suggest_next_words, Ph.SUGGEST_NEXT_WORDS_SQL),
+    "kept_promise_phrases": (Ph.kept_promise_phrases, Ph.KEPT_PROMISE_PHRASES_SQL),
     "sentiment_charts": (Se.sentiment_charts, Se.SENTIMENT_CHARTS_SQL),
     "parts_of_speech_word_clouds": (Wo.parts_of_speech_word_clouds, Wo.PARTS_OF_SPEECH_WORD_CLOUDS_SQL),
     "similar_authors": (We.similar_authors, We.SIMILAR_AUTHORS_SQL),
