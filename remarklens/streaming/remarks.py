@@ -7,15 +7,17 @@ checkpoint, and every sink is idempotent per micro-batch.
 
 * :func:`start_prepared_remarks` appends cleaned remarks to a Parquet table
   through the file sink, whose commit log makes each batch land exactly once.
-* :func:`start_running_counts` keeps counts per author, per (author, word) or
-  per content word pair in the state store and writes, each batch, the
+* :func:`start_running_counts` keeps counts per author, per (week, author), per
+  (author, word) or per content word pair in the state store and writes, each batch, the
   updated keys under ``batch=<id>``; rewriting a batch replaces its folder.
   :func:`read_running_counts` returns the current counts: counts only grow,
   so a key's current value is the largest one written for it. Every
   :data:`SNAPSHOT_BATCHES` batches all counts so far are written as a snapshot,
   so that a read takes one snapshot and the few batches after it.
 
-Running counts hold one state row per key, without expiry. For large key
+Weekly counts take late rows into the week they belong to, and let go of a week's
+state once it lies :data:`LATENESS` behind the latest activity; even later rows
+are ignored. The other counts hold one state row per key, without expiry. For large key
 spaces use the RocksDB state store provider
 (``spark.sql.streaming.stateStore.providerClass``).
 """
@@ -26,16 +28,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from remarklens.operators.prepare import prepare_remarks
+from remarklens.operators.prepare import clean_text, drop_incomplete, prepare_remarks
 from remarklens.operators.tokens import ngrams, remove_stop_ngrams, tokenize
 from remarklens.sources.tables import ACTIVITY_SCHEMA
 
 REMARK_COLUMNS = ("activity_id", "author", "purpose", "outcome", "text", "len")
 
 SNAPSHOT_BATCHES = 50
+LATENESS = "60 days"
 
 COUNT_KEYS = {
     "authors": ("author",),
+    "weeks": ("week", "author"),
     "terms": ("author", "word"),
     "bigrams": ("word1", "word2"),
 }
@@ -75,8 +79,21 @@ def start_prepared_remarks(
     return _trigger(writer, available_now, interval).start()
 
 
+def weekly_counts(activities: DataFrame) -> DataFrame:
+    """``(week, author, n)``: prepared remarks by the Monday (UTC) on or before ``activity_at``."""
+    complete = drop_incomplete(activities.withWatermark("activity_at", LATENESS))
+    remarks = clean_text(complete.select("activity_at", F.col("User").alias("author"), F.col("ActivityDescription").alias("text")))
+    # Windows are counted from 1970-01-01, a Thursday.
+    week = F.window("activity_at", "7 days", startTime="4 days")
+    counts = remarks.groupBy(week.alias("span"), "author").agg(F.count(F.lit(1)).alias("n"))
+    monday = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds("span.start") / 86400).cast("int"))
+    return counts.select(monday.alias("week"), "author", "n")
+
+
 def running_counts(activities: DataFrame, kind: str, stop_lexicon: DataFrame | None = None) -> DataFrame:
     """The streaming aggregation behind :func:`start_running_counts`."""
+    if kind == "weeks":
+        return weekly_counts(activities)
     prepared = prepare_remarks(activities)
     if kind == "authors":
         rows = prepared.select("author")
@@ -129,7 +146,7 @@ def start_running_counts(
     interval: str | None = None,
     snapshot_batches: int = SNAPSHOT_BATCHES,
 ) -> StreamingQuery:
-    """Keep running counts of ``kind`` ('authors', 'terms' or 'bigrams') up to date."""
+    """Keep running counts of ``kind`` ('authors', 'weeks', 'terms' or 'bigrams') up to date."""
     counts = running_counts(activities, kind, stop_lexicon)
     writer = (
         counts.writeStream.outputMode("update")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from remarklens.operators import phrases as Ph
@@ -9,7 +10,7 @@ from remarklens.operators import prepare as P
 from remarklens.operators import tokens as T
 from remarklens.operators import weights as Wt
 from remarklens.streaming import remarks as S
-from tests.conftest import F1_ROWS, activity_frame
+from tests.conftest import F1_ROWS, F1_SCHEMA, activity_frame
 
 # Extra made-up rows: a repeated row, a reused id and a remark that cleans to nothing.
 EXTRA_ROWS = [
@@ -83,3 +84,28 @@ def test_running_bigram_counts(spark, scratch, f1_stop):
     want = sorted(tuple(r) for r in Ph.bigram_counts(_batch(spark), f1_stop).collect())
     assert got == want
     assert ("good", "price", 4) in got
+
+
+def test_weekly_counts_take_late_rows_until_state_expires(spark, scratch):
+    """Rows made up for the test; the query is stopped and started again after each export."""
+
+    def row(at, text="Good price", author="rep_a"):
+        return (1, "acct", "Call", text, "Open", "North", "Sales", author, "Out", at, at)
+
+    def utc(*day):
+        return dt.datetime(*day, tzinfo=dt.timezone.utc)
+
+    sunday, monday = utc(2024, 3, 3, 23, 59), utc(2024, 3, 4)
+    exports = [
+        [row(sunday), row(monday), row(monday), row(monday, "12")],
+        [row(utc(2024, 4, 20)), row(sunday, author="rep_b"), row(sunday)],
+        [row(utc(2024, 8, 1)), row(monday)],
+        # By now the weeks of March are closed.
+        [row(monday), row(utc(2024, 7, 29))],
+    ]
+    for rows in exports:
+        spark.createDataFrame(rows, F1_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/source")
+        S.start_running_counts(S.read_activity_stream(spark, f"{scratch}/source"), "weeks", f"{scratch}/out", f"{scratch}/chk").awaitTermination()
+    found = {(str(r["week"]), r["author"]): r["n"] for r in S.read_running_counts(spark, f"{scratch}/out", "weeks").collect()}
+    expected = {("2024-02-26", "rep_a"): 2, ("2024-02-26", "rep_b"): 1, ("2024-03-04", "rep_a"): 3, ("2024-04-15", "rep_a"): 1, ("2024-07-29", "rep_a"): 2}
+    assert found == expected
