@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from remarklens.llm.components import connected_groups
-from remarklens.llm.line_dedup import remove_repeated_lines
+from remarklens.llm.line_dedup import edit_distance, edits_at_most, remove_repeated_lines
 from remarklens.llm.repeated_passages import cut_repeated_passages
 
 
@@ -54,6 +55,34 @@ def test_edited_lines_of_any_length_are_found(made_up, documents, share):
     assert sum(found[i] == "" for i, _ in rows[1::2]) >= 0.97 * len(rows) / 2
 
 
+def _edits(a: str, b: str) -> int:
+    """The edit distance by the usual table."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row = row, [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (x != y)))
+    return row[-1]
+
+
+def test_edits_are_counted_exactly_and_bounded(made_up):
+    rng, pairs = random.Random(6), [("", ""), ("a", "a"), ("été un", "ete une")]
+    for i in range(150):
+        words = made_up(rng.randint(1, 30), 300 + i) + ["of", "of"]
+        other = [rng.choice(["of", "new", w, w, w, w]) for w in words]
+        if i % 3 == 0:
+            rng.shuffle(other)
+        pairs.append((" ".join(words), " ".join(other[i % 2 :])))
+    exact = [_edits(a, b) for a, b in pairs]
+    assert [edit_distance(a, b) for a, b in pairs] == exact
+    bounds = edits_at_most(*[pa.array(side) for side in zip(*pairs)])
+    assert all(bound >= n for bound, n in zip(bounds, exact))
+    # One changed word of many is seen without counting.
+    line = made_up(60, 7)
+    changed = [*line[:30], "changed", *line[31:]]
+    assert edits_at_most(pa.array([" ".join(line)]), pa.array([" ".join(changed)]))[0] <= max(len(line[30]), 7) + 1
+
+
 def test_chains_of_nearly_equal_lines_keep_one(made_up, documents):
     """The first and last line of each chain of three differ too much; only the middle one connects them."""
     rows = []
