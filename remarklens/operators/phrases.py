@@ -12,6 +12,8 @@ from remarklens.operators.tokens import ngrams, remove_stop_ngrams, remove_stop_
 from remarklens.sources.lexicons import bounded_broadcast, stop_set
 from remarklens.sources.tables import discard, staged
 
+SLOTS = 1 << 16
+
 
 def content_ngrams(remarks: DataFrame, stop_lexicon: DataFrame, n: int, keep=("activity_id", "logged_at")) -> DataFrame:
     """Runs of ``n`` adjacent tokens in which no word is a stop word."""
@@ -135,8 +137,13 @@ def phrase_templates(remarks: DataFrame, stop_lexicon: DataFrame, group_col: str
 
     The gap takes the place of the second, third or fourth word. ``n_words`` is the
     number of different words found there; a template in which one word fills more
-    than half of the gaps doesn't count, nor does one of stop words only. Occurrences
-    are counted per word in the gap first, so a hot template is a few rows in the shuffle.
+    than half of the gaps doesn't count, nor does one of stop words only.
+
+    Almost no template is frequent enough, so they aren't all counted by name. They are
+    dealt into SLOTS by hash, and a slot's occurrences bound those of its templates. The
+    templates of each group's fullest slots are counted first; then those of every slot
+    that has at least as many occurrences as the ``k``-th of them. The remarks are read
+    three times for it.
     """
     grams = ngrams(remarks, 4, (group_col,))
     others = {2: (1, 3, 4), 3: (1, 2, 4), 4: (1, 2, 3)}
@@ -144,8 +151,23 @@ def phrase_templates(remarks: DataFrame, stop_lexicon: DataFrame, group_col: str
         F.struct(F.lit(gap).alias("at"), *[F.col(f"word{i}").alias(name) for i, name in zip(rest, "abc")], F.col(f"word{gap}").alias("filling"))
         for gap, rest in others.items()
     ]
-    key = [group_col, "at", "a", "b", "c"]
-    fillings = grams.select(group_col, F.explode(F.array(*ways)).alias("way")).select(group_col, "way.*").groupBy(*key, "filling").agg(F.count("*").alias("n"))
+    slot = F.pmod(F.xxhash64("way.at", "way.a", "way.b", "way.c"), F.lit(SLOTS)).cast("int").alias("slot")
+    dealt = grams.select(group_col, F.explode(F.array(*ways)).alias("way")).select(F.col(group_col).alias("group"), "way.*", slot)
+    slots = staged(dealt.groupBy("group", "slot").agg(F.count("*").alias("most")), "template-slots")
+    fullest = top_k_per_group(slots, ["group"], "most", ["slot"], 4 * k).select("group", "slot")
+    least = top_k_per_group(_varied_templates(dealt, fullest, stop_lexicon), ["group"], "n", ["template"], k).where(F.col("rank") == k)
+    bounds = staged(least.select(F.col("group").alias("of"), F.col("n").alias("least")), "template-bounds")
+    enough = slots.join(bounds, F.col("group").eqNullSafe(F.col("of")), "left").where("least IS NULL OR most >= least")
+    out = top_k_per_group(_varied_templates(dealt, staged(enough.select("group", "slot"), "full-slots"), stop_lexicon), ["group"], "n", ["template"], k)
+    return out.select(F.col("group").alias(group_col), "template", "n", "n_words", F.col("rank").cast("int").alias("rank"))
+
+
+def _varied_templates(dealt: DataFrame, slots: DataFrame, stop_lexicon: DataFrame) -> DataFrame:
+    """``(group, template, n, n_words)`` of the templates in ``slots (group, slot)`` that count."""
+    wanted = bounded_broadcast(slots.select(F.col("group").alias("of"), F.col("slot").alias("in_slot")))
+    held = dealt.join(wanted, (F.col("slot") == F.col("in_slot")) & F.col("group").eqNullSafe(F.col("of")), "left_semi")
+    key = ["group", "at", "a", "b", "c"]
+    fillings = held.groupBy(*key, "filling").agg(F.count("*").alias("n"))
     templates = fillings.groupBy(*key).agg(F.sum("n").alias("n"), F.count("*").alias("n_words"), F.max("n").alias("most")).where("most <= n - most")
     stop = stop_set(stop_lexicon)
     for name in "abc":
@@ -154,8 +176,7 @@ def phrase_templates(remarks: DataFrame, stop_lexicon: DataFrame, group_col: str
     content = templates.where("stop_a IS NULL OR stop_b IS NULL OR stop_c IS NULL")
     gap = F.lit("*")
     text = F.when(F.col("at") == 2, F.concat_ws(" ", "a", gap, "b", "c")).when(F.col("at") == 3, F.concat_ws(" ", "a", "b", gap, "c")).otherwise(F.concat_ws(" ", "a", "b", "c", gap))
-    out = top_k_per_group(content.select(group_col, text.alias("template"), "n", "n_words"), [group_col], "n", ["template"], k)
-    return out.select(group_col, "template", "n", "n_words", F.col("rank").cast("int").alias("rank"))
+    return content.select("group", text.alias("template"), "n", "n_words")
 
 
 def likely_next_words(remarks: DataFrame, group_col: str, k: int = 3) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+from remarklens.operators import phrases
 from remarklens.operators.phrases import distinctive_phrases, frequent_phrases, phrase_templates
 
 STOP = {"the", "of"}
@@ -44,3 +45,26 @@ def test_strengths_of_very_large_counts(spark):
     rows = [("a", "x", 2 * n), ("a", "y", n), ("b", "x", n), ("b", "y", 2 * n)]
     found = distinctive_phrases(spark.createDataFrame(rows, "stage string, phrase string, n long"), ["stage"]).collect()
     assert {(r["stage"], r["phrase"]) for r in found} == {("a", "x"), ("b", "y")}
+
+
+def test_templates_are_the_most_frequent_of_all(spark, monkeypatch):
+    """Against plain counts, with few slots that many templates share, small groups and remarks without a group. The remarks are made up."""
+    monkeypatch.setattr(phrases, "SLOTS", 16)
+    rng = random.Random(5)
+    rows = [(rng.choice(["open", "open", "won", None]), " ".join(rng.choices("abcdefg", [9, 7, 5, 3, 2, 1, 1], k=rng.randint(2, 12)))) for _ in range(400)]
+    rows += [("rare", "a b c d"), ("rare", "a b c e")]
+    fillings: dict = {}
+    for group, text in rows:
+        words = text.split()
+        for i in range(len(words) - 3):
+            for gap in (1, 2, 3):
+                run = words[i : i + 4]
+                filling, run[gap] = run[gap], "*"
+                fillings.setdefault((group, " ".join(run)), Counter())[filling] += 1
+    expected = set()
+    for group in {g for g, _ in rows}:
+        found = [(-sum(n.values()), t, len(n)) for (g, t), n in fillings.items() if g == group and 2 * max(n.values()) <= sum(n.values()) and set(t.split()) - {"*", "a", "b"}]
+        expected |= {(group, t, -n, different, rank) for rank, (n, t, different) in enumerate(sorted(found)[:5], 1)}
+    stop = spark.createDataFrame([("a", "made up"), ("b", "made up")], "word string, lexicon string")
+    remarks = spark.createDataFrame(rows, "stage string, text string")
+    assert {tuple(r) for r in phrases.phrase_templates(remarks, stop, "stage", 5).collect()} == expected
