@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from remarklens.functions.text import clean_remark
 from remarklens.operators import authors as A
 from remarklens.operators import cooccurrence as C
 from remarklens.operators import matrix as M
@@ -327,3 +328,11 @@ def test_sentiment_by_group(remarks, f1_valence):
     got = {r["outcome"]: (r["matched"], r["score"]) for r in S.group_scores(counts, f1_valence, "outcome").collect()}
     assert got["Won"] == (1, pytest.approx(2.0))
     assert got["Open"][0] == 5 and got["Open"][1] == pytest.approx((2 * 2 - 3 - 1 - 1) / 5)
+
+
+def test_cleaning_keeps_ascii_letters_and_spaces_only(spark):
+    kept = "".join(map(chr, range(65, 91))) + "".join(map(chr, range(97, 123)))
+    every = "".join(map(chr, range(0x250))) + "٠ \U0001f600"
+    cleaned = spark.createDataFrame([(every,)], "text string").select(clean_remark("text"), clean_remark("text", "")).first()
+    assert cleaned[0] == cleaned[1] == " " + kept
+    assert spark.createDataFrame([("a-- b",)], "text string").select(clean_remark("text", "_")).first()[0] == "a__ b"
