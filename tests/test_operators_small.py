@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from itertools import combinations_with_replacement
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -336,3 +339,16 @@ def test_cleaning_keeps_ascii_letters_and_spaces_only(spark):
     cleaned = spark.createDataFrame([(every,)], "text string").select(clean_remark("text"), clean_remark("text", "")).first()
     assert cleaned[0] == cleaned[1] == " " + kept
     assert spark.createDataFrame([("a-- b",)], "text string").select(clean_remark("text", "_")).first()[0] == "a__ b"
+
+
+def test_packed_windows_count_the_same_pairs(spark):
+    texts = ["a b a c d a a b e f g a", "b a", "c c c c", "", "d e f g h i j k l m n d"]
+    remarks = spark.createDataFrame([(t,) for t in texts], "text string")
+    expected = Counter()
+    for words in map(str.split, texts):
+        for i in range(len(words) - 3):
+            expected.update(combinations_with_replacement(sorted(set(words[i : i + 4])), 2))
+    packed = C.upper_pair_counts(T.context_windows(remarks, 4, keep=(), packed=True), 4)
+    single = C.upper_pair_counts(T.context_windows(remarks, 4, keep=()))
+    for pairs in packed, single:
+        assert {(r.word1, r.word2): r.n for r in pairs.collect()} == expected
