@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from remarklens.operators import block_vectors
 from remarklens.operators.block_vectors import decompose_in_blocks
 
 
@@ -25,8 +26,9 @@ def _check(a, s, u, k):
     assert (u.max(axis=0) >= -u.min(axis=0) - 1e-6).all()
 
 
-def test_a_matrix_larger_than_the_block_and_a_panel(spark):
+def test_a_matrix_larger_than_the_block_and_a_panel(spark, monkeypatch):
     """Rows and columns differ, ids reach into a second panel, and some words have no cell as a row."""
+    monkeypatch.setattr(block_vectors, "PANEL_BITS", 11)
     rng = np.random.default_rng(3)
     a = rng.normal(size=(2300, 2300)) * (rng.random((2300, 2300)) < 0.002)
     a[5] = 0
@@ -53,3 +55,20 @@ def test_matrices_without_cells_or_with_zeros_only(spark):
     assert values.count() == vectors.count() == 0
     values, vectors = decompose_in_blocks(spark.createDataFrame([("a", "b", 0.0)], schema), 4)
     assert values.count() == 0 and [tuple(r) for r in vectors.collect()] == [("a", [])]
+
+
+def test_products_are_dealt_over_several_tiles(spark):
+    """Also for few words, and the same for rows with many cells as for rows with few."""
+    rng = np.random.default_rng(5)
+    matrix = rng.normal(size=(300, 300)) * (rng.random((300, 300)) < np.where(np.arange(300) % 3 == 0, 0.5, 0.01)[:, None])
+    i, j = matrix.nonzero()
+    cells = spark.createDataFrame([(int(a), int(b), float(matrix[a, b])) for a, b in zip(i, j)], "i long, j long, v double")
+    x = rng.normal(size=(300, 7))
+    block = spark.createDataFrame([(n, row.tobytes()) for n, row in enumerate(x)], "i long, x binary")
+    for sides, expected in (("ij", matrix @ x), ("ji", matrix.T @ x)):
+        tiles = block_vectors._tiles(cells, *sides)
+        assert tiles.count() > 1
+        found = np.zeros_like(x)
+        for row in block_vectors._product(tiles, block, 2.0).collect():
+            found[row["i"]] += np.frombuffer(row["x"])
+        assert np.allclose(found, 2 * expected)
